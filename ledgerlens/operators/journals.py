@@ -62,13 +62,15 @@ def journal_totals(gl: DataFrame, tolerance: str | None = None) -> DataFrame:
     A journal of a third of all rows is no problem: the sum is computed
     partially on every map task before the shuffle.
     """
-    totals = _journal_sums(gl, tolerance)
+    totals = journal_sums(gl, tolerance)
     return totals.select(JOURNAL,
                          ExactAmount.from_columns("total").as_double().alias("Journal_Total"),
                          "Line_Count")
 
 
-def _journal_sums(gl: DataFrame, tolerance: str | None) -> DataFrame:
+def journal_sums(gl: DataFrame, tolerance: str | None = None) -> DataFrame:
+    """Exact sum parts (``total__exact``, ``total__nonfinite``) and line
+    count per journal over its counted lines."""
     return (counted_lines(gl, tolerance)
             .groupBy(JOURNAL)
             .agg(*exact_sum(AMOUNT, "total"), F.count(F.lit(1)).alias("Line_Count")))
@@ -86,7 +88,7 @@ def journal_is_flagged(total: ExactAmount, rounding: str = "half_up",
 def unbalanced_journal_totals(gl: DataFrame, rounding: str = "half_up",
                               tolerance: str | None = None) -> DataFrame:
     """One row per flagged journal with its exact total and line count."""
-    sums = _journal_sums(gl, tolerance)
+    sums = journal_sums(gl, tolerance)
     total = ExactAmount.from_columns("total")
     return (sums.where(journal_is_flagged(total, rounding, tolerance))
             .select(JOURNAL, total.as_double().alias("Journal_Total"), "Line_Count"))
@@ -106,7 +108,7 @@ def unbalanced_line_rows(gl: DataFrame, rounding: str = "half_up",
     if join not in ("measured", "shuffle"):
         raise ValueError(f"join must be 'measured' or 'shuffle', not {join!r}")
     total = ExactAmount.from_columns("total")
-    flagged = (_journal_sums(gl, tolerance)
+    flagged = (journal_sums(gl, tolerance)
                .where(journal_is_flagged(total, rounding, tolerance))
                .select(JOURNAL))
     if join == "measured":

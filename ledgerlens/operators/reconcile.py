@@ -78,16 +78,21 @@ def completeness(gl: DataFrame, tb: DataFrame, scope: str = "all", keys: str = "
     exactly and not rounded. Sorted by unit, year and account with nulls
     first, unless ``sort=False``.
     """
+    return completeness_from_sums(activity_sums(gl), balance_sums(tb), scope, keys, missing, sort)
+
+
+def completeness_from_sums(activity: DataFrame, balances: DataFrame, scope: str = "all",
+                           keys: str = "either", missing: str = "zero",
+                           sort: bool = True) -> DataFrame:
+    """The completeness report from per-key sums already computed by
+    :func:`activity_sums` and :func:`balance_sums` (or kept by a stream)."""
     if scope not in ("all", "tb"):
         raise ValueError(f"scope must be 'all' or 'tb', not {scope!r}")
     if keys not in ("either", "tb"):
         raise ValueError(f"keys must be 'either' or 'tb', not {keys!r}")
     if missing not in MISSING_MODES:
         raise ValueError(f"missing must be one of {MISSING_MODES}, not {missing!r}")
-
-    activity = activity_sums(gl)
-    balances = balance_sums(tb)
-    on = [activity[g] == balances[t] for g, t in zip(GL_ACCOUNT_KEY, TB_ACCOUNT_KEY)]
+    on =[activity[g] == balances[t] for g, t in zip(GL_ACCOUNT_KEY, TB_ACCOUNT_KEY)]
     if scope == "tb":
         joined = balances.join(activity, on, "left")
     else:
