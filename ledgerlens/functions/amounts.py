@@ -9,6 +9,16 @@ A decimal cannot hold NaN or infinity. An :class:`ExactAmount` keeps those
 values apart, as a double sum of the non-finite amounts only, and adds them
 back when the value is read: a NaN anywhere still makes the total NaN, while
 finite amounts stay exact.
+
+Casting a double to a decimal parses its text form, which costs more than
+the sum itself. Most amounts have at most six decimals, and for those
+``rint(amount * 1e6)`` is already the exact rounded value in millionths:
+below 1e9 the product is off by far less than 0.01 from that integer. Such
+amounts are counted as whole millionths without any decimal cast; every
+other finite amount is rounded through a ``DECIMAL(38,6)`` cast first. The
+millionths are summed in ``DECIMAL(38,0)``, which Spark keeps in a long
+while it fits, so the sum runs close to a double sum and cannot overflow
+for any total below 1e32.
 """
 
 from __future__ import annotations
@@ -21,6 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 EXACT_TYPE = DecimalType(38, 6)
+MICRO_TYPE = DecimalType(38, 0)
+# Amounts below this magnitude may be summed as whole millionths.
+MICRO_LIMIT = 1e9
+# How close amount * 1e6 must be to an integer to count as six decimals.
+MICRO_SLACK = 0.01
 INF = float("inf")
 
 
@@ -60,7 +75,8 @@ class ExactAmount:
     @staticmethod
     def from_columns(prefix: str) -> "ExactAmount":
         """Re-read an amount stored by :func:`exact_sum` under ``prefix``."""
-        return ExactAmount(F.col(f"{prefix}__exact"), F.col(f"{prefix}__nonfinite"))
+        return ExactAmount(_join_parts(F.col(f"{prefix}__micro")),
+                           F.col(f"{prefix}__nonfinite"))
 
     @staticmethod
     def zero() -> "ExactAmount":
@@ -117,16 +133,34 @@ class ExactAmount:
                                                 F.lit(False))
 
 
+def _join_parts(micro: Column) -> Column:
+    """An exact sum of millionths back in currency units."""
+    return (micro.cast(EXACT_TYPE) * F.lit(Decimal("0.000001"))).cast(EXACT_TYPE)
+
+
+def _sum_parts(c: Column | str) -> tuple[Column, Column]:
+    """The exact sum of the finite amounts in millionths, and the double sum
+    of the non-finite ones."""
+    c = _col(c)
+    scaled = c * F.lit(1e6)
+    whole = F.rint(scaled)
+    tidy = (F.abs(c) < F.lit(MICRO_LIMIT)) & (F.abs(scaled - whole) < F.lit(MICRO_SLACK))
+    # CASE evaluates only the branch it takes, so NaN never reaches a cast.
+    micro = (F.when(tidy, whole.cast("long").cast(MICRO_TYPE))
+             .when(is_finite(c), (c.cast(EXACT_TYPE) * F.lit(1000000)).cast(MICRO_TYPE)))
+    nonfinite = F.when(~tidy & ~is_finite(c), c)
+    return F.sum(micro), F.sum(nonfinite)
+
+
 def exact_sum(c: Column | str, prefix: str) -> list[Column]:
     """Aggregate columns that sum ``c`` exactly; read back with
     ``ExactAmount.from_columns(prefix)``. Nulls are skipped and a group of
     only nulls gives null, as in SQL."""
-    amount = ExactAmount.of(c)
-    return [F.sum(amount.finite).alias(f"{prefix}__exact"),
-            F.sum(amount.nonfinite).alias(f"{prefix}__nonfinite")]
+    micro, nonfinite = _sum_parts(c)
+    return [micro.alias(f"{prefix}__micro"), nonfinite.alias(f"{prefix}__nonfinite")]
 
 
 def exact_total(c: Column | str) -> Column:
     """A single aggregate expression: the exact sum of ``c`` as double."""
-    amount = ExactAmount.of(c)
-    return ExactAmount(F.sum(amount.finite), F.sum(amount.nonfinite)).as_double()
+    micro, nonfinite = _sum_parts(c)
+    return ExactAmount(_join_parts(micro), nonfinite).as_double()

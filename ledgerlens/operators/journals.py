@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import ExactAmount, exact_sum
 from ledgerlens.operators.sizing import DEFAULT_BROADCAST_LIMIT_BYTES, measured_join_side
+from ledgerlens.session import checkpoint_root
 
 JOURNAL = "GL_Journal_ID"
 AMOUNT = "GL_Local_Amount"
@@ -125,7 +126,14 @@ def unbalanced_lines(gl: DataFrame, rounding: str = "half_up", tolerance: str |
     appears twice) with its own journal id, line number, effective date,
     account and amount. Sorted by journal id, then line number, both as
     text, unless ``sort=False``.
+
+    Before the sort the report is checkpointed: a global sort samples its
+    input to pick range bounds, and sampling the small report is far
+    cheaper than recomputing it from the whole ledger.
     """
     rows = unbalanced_line_rows(gl, rounding, tolerance, join, broadcast_limit_bytes)
     report = rows.select(*REPORT_COLUMNS)
-    return report.orderBy(JOURNAL, "GL_Line_Number") if sort else report
+    if not sort:
+        return report
+    checkpoint_root(report.sparkSession)
+    return report.checkpoint(eager=True).orderBy(JOURNAL, "GL_Line_Number")
