@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.keys import fiscal_year_label, journal_id, year_number
 from ledgerlens.sources.contracts import GL_NAMES, TB_NAMES
-from ledgerlens.sources.sinks import write_partitioned_by_id
+from ledgerlens.sources.sinks import write_file_per_partition
 
 GL_SORT = ["GL_Business_Unit_Code", "GL_Doc_Number", "GL_Fiscal_Year", "GL_Line_Number"]
 TB_SORT = ["TB_Business_Unit_Code", "TB_Fiscal_Year", "TB_Account_Number"]
@@ -41,7 +41,10 @@ def stacked(seed: DataFrame, n: int, chunks: int) -> DataFrame:
     """Seed rows with a stack number (``_ledgerlens_stack``) per copy, already
     placed in the partition of their output file (``_ledgerlens_chunk``)."""
     n_files = chunk_count(n, chunks)
-    spread = seed.repartition(n_files)
+    # Spread the seed over at most one partition per core (or per file, if
+    # fewer), so every core copies its share of the seed to every file.
+    cores = seed.sparkSession.sparkContext.defaultParallelism
+    spread = seed.repartition(max(1, min(n_files, cores)))
     per_file = spread.withColumn(_CHUNK, F.explode(F.sequence(F.lit(0), F.lit(n_files - 1))))
     placed = per_file.repartitionById(n_files, F.col(_CHUNK))
     first = F.col(_CHUNK) * F.lit(chunks)
@@ -66,15 +69,13 @@ def scale_tb_frame(seed: DataFrame, n: int, chunks: int) -> DataFrame:
 def write_scaled_gl(seed: DataFrame, n: int, path: str, chunks: int = 10) -> None:
     """Write ``ceil(n / chunks)`` GL files, each sorted by unit, document,
     year and line; replaces the dataset at ``path``."""
-    frame = scale_gl_frame(seed, n, chunks)
-    write_partitioned_by_id(frame, path, chunk_count(n, chunks), F.col(_CHUNK), GL_SORT, GL_NAMES)
+    write_file_per_partition(scale_gl_frame(seed, n, chunks), path, GL_SORT, GL_NAMES)
 
 
 def write_scaled_tb(seed: DataFrame, n: int, path: str, chunks: int = 10) -> None:
     """Write ``ceil(n / chunks)`` TB files, each sorted by unit, year and
     account; replaces the dataset at ``path``."""
-    frame = scale_tb_frame(seed, n, chunks)
-    write_partitioned_by_id(frame, path, chunk_count(n, chunks), F.col(_CHUNK), TB_SORT, TB_NAMES)
+    write_file_per_partition(scale_tb_frame(seed, n, chunks), path, TB_SORT, TB_NAMES)
 
 
 def file_summary(scaled: DataFrame, dataset: str, year_col: str, chunks: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 
 def _normalized(path: str) -> str:
@@ -36,10 +36,11 @@ def write_report(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
 
 
-def write_partitioned_by_id(df: DataFrame, path: str, n_files: int, file_id: Column,
-                            sort_cols: list[str], columns: list[str]) -> None:
-    """Write one file per value of ``file_id`` (0 to ``n_files - 1``), each
-    sorted by ``sort_cols``; helper columns are dropped, only ``columns`` are
-    stored. Replaces the dataset at ``path``."""
-    placed = df.repartitionById(n_files, file_id).sortWithinPartitions(*sort_cols)
-    placed.select(*columns).write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
+def write_file_per_partition(df: DataFrame, path: str, sort_cols: list[str],
+                             columns: list[str]) -> None:
+    """Write one file per non-empty partition of ``df``, each sorted by
+    ``sort_cols``; only ``columns`` are stored. Replaces the dataset at
+    ``path``. The caller has already placed the rows of each file in one
+    partition, so no shuffle is added here."""
+    sorted_parts = df.sortWithinPartitions(*sort_cols).select(*columns)
+    sorted_parts.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
