@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import ExactAmount, exact_sum
 from ledgerlens.operators.sizing import DEFAULT_BROADCAST_LIMIT_BYTES, measured_join_side
-from ledgerlens.session import checkpoint_root
+from ledgerlens.operators.ordering import sorted_report
 
 JOURNAL = "GL_Journal_ID"
 AMOUNT = "GL_Local_Amount"
@@ -127,13 +127,10 @@ def unbalanced_lines(gl: DataFrame, rounding: str = "half_up", tolerance: str |
     account and amount. Sorted by journal id, then line number, both as
     text, unless ``sort=False``.
 
-    Before the sort the report is checkpointed: a global sort samples its
-    input to pick range bounds, and sampling the small report is far
-    cheaper than recomputing it from the whole ledger.
+    Before the sort the report is checkpointed (see
+    :mod:`ledgerlens.operators.ordering`), so the ledger is not scanned
+    again for the sort's sample.
     """
     rows = unbalanced_line_rows(gl, rounding, tolerance, join, broadcast_limit_bytes)
     report = rows.select(*REPORT_COLUMNS)
-    if not sort:
-        return report
-    checkpoint_root(report.sparkSession)
-    return report.checkpoint(eager=True).orderBy(JOURNAL, "GL_Line_Number")
+    return sorted_report(report, JOURNAL, "GL_Line_Number") if sort else report

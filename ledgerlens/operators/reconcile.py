@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import ExactAmount, exact_sum
+from ledgerlens.operators.ordering import sorted_report
 from ledgerlens.sources.contracts import GL_ACCOUNT_KEY, TB_ACCOUNT_KEY
 
 REPORT_KEY = ["Business_Unit_Code", "Fiscal_Year", "Account_Number"]
@@ -76,7 +77,8 @@ def completeness(gl: DataFrame, tb: DataFrame, scope: str = "all", keys: str = "
 
     Difference = (Opening_Balance + Activity) - Ending_Balance, computed
     exactly and not rounded. Sorted by unit, year and account with nulls
-    first, unless ``sort=False``.
+    first, unless ``sort=False``; the report is checkpointed before the
+    sort so the join is not computed twice.
     """
     return completeness_from_sums(activity_sums(gl), balance_sums(tb), scope, keys, missing, sort)
 
@@ -92,7 +94,7 @@ def completeness_from_sums(activity: DataFrame, balances: DataFrame, scope: str
         raise ValueError(f"keys must be 'either' or 'tb', not {keys!r}")
     if missing not in MISSING_MODES:
         raise ValueError(f"missing must be one of {MISSING_MODES}, not {missing!r}")
-    on =[activity[g] == balances[t] for g, t in zip(GL_ACCOUNT_KEY, TB_ACCOUNT_KEY)]
+    on = [activity[g] == balances[t] for g, t in zip(GL_ACCOUNT_KEY, TB_ACCOUNT_KEY)]
     if scope == "tb":
         joined = balances.join(activity, on, "left")
     else:
@@ -126,4 +128,4 @@ def completeness_from_sums(activity: DataFrame, balances: DataFrame, scope: str
         act.as_double().alias("Activity"),
         ending.as_double().alias("Ending_Balance"),
         difference.alias("Difference"))
-    return report.orderBy(*REPORT_KEY) if sort else report
+    return sorted_report(report, *REPORT_KEY) if sort else report
