@@ -10,15 +10,16 @@ values apart, as a double sum of the non-finite amounts only, and adds them
 back when the value is read: a NaN anywhere still makes the total NaN, while
 finite amounts stay exact.
 
-Casting a double to a decimal parses its text form, which costs more than
-the sum itself. Most amounts have at most six decimals, and for those
-``rint(amount * 1e6)`` is already the exact rounded value in millionths:
-below 1e9 the product is off by far less than 0.01 from that integer. Such
-amounts are counted as whole millionths without any decimal cast; every
-other finite amount is rounded through a ``DECIMAL(38,6)`` cast first. The
-millionths are summed in ``DECIMAL(38,0)``, which Spark keeps in a long
-while it fits, so the sum runs close to a double sum and cannot overflow
-for any total below 1e32.
+Casting a double to a decimal parses its text form, and a decimal sum
+buffer allocates on every update; both cost more than the sum itself. Most
+amounts have at most six decimals, and for those ``rint(amount * 1e6)`` is
+already the exact rounded value in millionths: below 1e9 the product is off
+by far less than 0.01 from that integer. Such a value ``m`` is split into
+three limbs, ``m >> 40`` and two 20-bit parts, each summed as a long: a limb
+sum cannot overflow before a group holds 8.8e12 rows, and a long sum runs as
+fast as a double sum. Any other finite amount is rounded through a
+``DECIMAL(38,6)`` cast and summed as a decimal. The parts are recombined in
+``DECIMAL(38,6)`` once per group.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from pyspark.sql.types import DecimalType
 
 EXACT_TYPE = DecimalType(38, 6)
 MICRO_TYPE = DecimalType(38, 0)
+LIMB_BITS = 20
+LIMB_MASK = (1 << LIMB_BITS) - 1
 # Amounts below this magnitude may be summed as whole millionths.
 MICRO_LIMIT = 1e9
 # How close amount * 1e6 must be to an integer to count as six decimals.
@@ -75,8 +78,8 @@ class ExactAmount:
     @staticmethod
     def from_columns(prefix: str) -> "ExactAmount":
         """Re-read an amount stored by :func:`exact_sum` under ``prefix``."""
-        return ExactAmount(_join_parts(F.col(f"{prefix}__micro")),
-                           F.col(f"{prefix}__nonfinite"))
+        parts = [F.col(f"{prefix}__{p}") for p in SUM_PARTS]
+        return ExactAmount(_join_parts(*parts[:4]), parts[4])
 
     @staticmethod
     def zero() -> "ExactAmount":
@@ -133,34 +136,45 @@ class ExactAmount:
                                                 F.lit(False))
 
 
-def _join_parts(micro: Column) -> Column:
-    """An exact sum of millionths back in currency units."""
-    return (micro.cast(EXACT_TYPE) * F.lit(Decimal("0.000001"))).cast(EXACT_TYPE)
+SUM_PARTS = ("hi", "mid", "lo", "other", "nonfinite")
 
 
-def _sum_parts(c: Column | str) -> tuple[Column, Column]:
-    """The exact sum of the finite amounts in millionths, and the double sum
-    of the non-finite ones."""
+def _join_parts(hi: Column, mid: Column, lo: Column, other: Column) -> Column:
+    """The exact total of the limb sums (in millionths) and the decimal sum
+    of the other finite amounts; null when neither kind occurred."""
+    millionths = (hi.cast(MICRO_TYPE) * F.lit(1 << (2 * LIMB_BITS))
+                  + mid.cast(MICRO_TYPE) * F.lit(1 << LIMB_BITS) + lo.cast(MICRO_TYPE))
+    in_units = (millionths.cast(EXACT_TYPE) * F.lit(Decimal("0.000001"))).cast(EXACT_TYPE)
+    return F.when(hi.isNotNull() | other.isNotNull(),
+                  (F.coalesce(in_units, decimal_lit(0))
+                   + F.coalesce(other, decimal_lit(0))).cast(EXACT_TYPE))
+
+
+def _sum_parts(c: Column | str) -> list[Column]:
+    """Sums of the three limbs of six-decimal amounts, of the other finite
+    amounts and of the non-finite amounts, in ``SUM_PARTS`` order."""
     c = _col(c)
     scaled = c * F.lit(1e6)
     whole = F.rint(scaled)
     tidy = (F.abs(c) < F.lit(MICRO_LIMIT)) & (F.abs(scaled - whole) < F.lit(MICRO_SLACK))
-    # CASE evaluates only the branch it takes, so NaN never reaches a cast.
-    micro = (F.when(tidy, whole.cast("long").cast(MICRO_TYPE))
-             .when(is_finite(c), (c.cast(EXACT_TYPE) * F.lit(1000000)).cast(MICRO_TYPE)))
+    # The cast applies to already filtered values, so NaN never reaches it.
+    micro = F.when(tidy, whole).cast("long")
+    hi = F.shiftright(micro, 2 * LIMB_BITS)
+    mid = F.shiftright(micro, LIMB_BITS).bitwiseAND(F.lit(LIMB_MASK))
+    lo = micro.bitwiseAND(F.lit(LIMB_MASK))
+    other = F.when(~tidy & is_finite(c), c).cast(EXACT_TYPE)
     nonfinite = F.when(~tidy & ~is_finite(c), c)
-    return F.sum(micro), F.sum(nonfinite)
+    return [F.sum(hi), F.sum(mid), F.sum(lo), F.sum(other), F.sum(nonfinite)]
 
 
 def exact_sum(c: Column | str, prefix: str) -> list[Column]:
     """Aggregate columns that sum ``c`` exactly; read back with
     ``ExactAmount.from_columns(prefix)``. Nulls are skipped and a group of
     only nulls gives null, as in SQL."""
-    micro, nonfinite = _sum_parts(c)
-    return [micro.alias(f"{prefix}__micro"), nonfinite.alias(f"{prefix}__nonfinite")]
+    return [part.alias(f"{prefix}__{name}") for part, name in zip(_sum_parts(c), SUM_PARTS)]
 
 
 def exact_total(c: Column | str) -> Column:
     """A single aggregate expression: the exact sum of ``c`` as double."""
-    micro, nonfinite = _sum_parts(c)
-    return ExactAmount(_join_parts(micro), nonfinite).as_double()
+    hi, mid, lo, other, nonfinite = _sum_parts(c)
+    return ExactAmount(_join_parts(hi, mid, lo, other), nonfinite).as_double()
