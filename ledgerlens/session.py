@@ -7,12 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a ledger job wants on any cluster: adaptive execution re-plans
-# joins and shuffle sizes at run time and splits skewed join partitions.
+# joins and shuffle sizes at run time and splits skewed join partitions; the
+# RocksDB state store keeps streaming state (one entry per journal) on disk
+# rather than in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

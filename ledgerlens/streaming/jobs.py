@@ -29,6 +29,7 @@ from ledgerlens.operators.journals import (
     journal_is_flagged,
 )
 from ledgerlens.operators.reconcile import activity_sums, balance_sums, completeness_from_sums
+from ledgerlens.operators.sizing import measured_join_side
 from ledgerlens.session import scratch_folder
 from ledgerlens.sources.contracts import GL_ACCOUNT_KEY, GL_SCHEMA
 from ledgerlens.sources.readers import read_tb
@@ -125,6 +126,7 @@ def current_unbalanced_lines(spark: SparkSession, folders: StreamFolders,
     """Stored lines of journals whose current total is flagged (cent rule)."""
     totals = latest_rows(spark, f"{folders.output}/journals", [JOURNAL])
     flagged = totals.where(journal_is_flagged(ExactAmount.from_columns("total"))).select(JOURNAL)
+    flagged = measured_join_side(flagged, [JOURNAL])
     lines = spark.read.parquet(f"{folders.output}/lines")
     report = lines.join(flagged, JOURNAL, "left_semi").select(*REPORT_COLUMNS)
     return report.orderBy(JOURNAL, "GL_Line_Number") if sort else report
