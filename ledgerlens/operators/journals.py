@@ -97,19 +97,21 @@ def unbalanced_journal_totals(gl: DataFrame, rounding: str = "half_up",
 
 def unbalanced_line_rows(gl: DataFrame, rounding: str = "half_up",
                          tolerance: str | None = None, join: str = "measured",
-                         broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES) -> DataFrame:
+                         broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
+                         sums: DataFrame | None = None) -> DataFrame:
     """Every counted line of a flagged journal, with all its ledger columns.
 
     The flagged journal ids are a semi-join filter on the lines. With
     ``join="measured"`` they are checkpointed and broadcast when provably
     small, so the lines are never shuffled; otherwise (or with
     ``join="shuffle"``) it is a sort-merge semi join whose skewed partitions
-    adaptive execution splits.
+    adaptive execution splits. ``sums`` may pass journal sums already
+    computed with the same ``tolerance`` (see :mod:`ledgerlens.operators.combined`).
     """
     if join not in ("measured", "shuffle"):
         raise ValueError(f"join must be 'measured' or 'shuffle', not {join!r}")
     total = ExactAmount.from_columns("total")
-    flagged = (journal_sums(gl, tolerance)
+    flagged = ((journal_sums(gl, tolerance) if sums is None else sums)
                .where(journal_is_flagged(total, rounding, tolerance))
                .select(JOURNAL))
     if join == "measured":
@@ -119,7 +121,8 @@ def unbalanced_line_rows(gl: DataFrame, rounding: str = "half_up",
 
 def unbalanced_lines(gl: DataFrame, rounding: str = "half_up", tolerance: str | None = None,
                      sort: bool = True, join: str = "measured",
-                     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES) -> DataFrame:
+                     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
+                     sums: DataFrame | None = None) -> DataFrame:
     """The unbalanced-lines report.
 
     One row per counted line of a flagged journal (a line stored twice
@@ -131,6 +134,6 @@ def unbalanced_lines(gl: DataFrame, rounding: str = "half_up", tolerance: str |
     :mod:`ledgerlens.operators.ordering`), so the ledger is not scanned
     again for the sort's sample.
     """
-    rows = unbalanced_line_rows(gl, rounding, tolerance, join, broadcast_limit_bytes)
+    rows = unbalanced_line_rows(gl, rounding, tolerance, join, broadcast_limit_bytes, sums)
     report = rows.select(*REPORT_COLUMNS)
     return sorted_report(report, JOURNAL, "GL_Line_Number") if sort else report

@@ -13,8 +13,9 @@ from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.combined import ledger_sums
 from ledgerlens.operators.journals import unbalanced_lines
-from ledgerlens.operators.reconcile import completeness
+from ledgerlens.operators.reconcile import balance_sums, completeness, completeness_from_sums
 from ledgerlens.sources.readers import read_gl, read_tb
 from ledgerlens.sources.sinks import refuse_overlap, write_report
 
@@ -32,6 +33,7 @@ class AuditOptions:
     missing: str = "zero"
     single_file: bool = False
     concurrent: bool = False
+    single_pass: bool = False
 
 
 DEFAULT = AuditOptions()
@@ -48,11 +50,27 @@ def report_paths(output: str) -> dict[str, str]:
 
 
 def audit_reports(gl: DataFrame, tb: DataFrame, options: AuditOptions = DEFAULT) -> dict[str, DataFrame]:
-    """The two sorted reports of one audit run, not yet written."""
+    """The two sorted reports of one audit run, not yet written.
+
+    With ``single_pass`` journal totals and account activity come from one
+    ledger scan (:func:`ledgerlens.operators.combined.ledger_sums`) and the
+    ledger is read once more only for the lines of flagged journals. It
+    saves a ledger read at the cost of emitting every line twice, so it pays
+    where reading storage, not CPU, bounds the job; the default reads the
+    ledger once per report.
+    """
+    if not options.single_pass:
+        return {
+            UNBALANCED: unbalanced_lines(gl, rounding=options.rounding, tolerance=options.tolerance),
+            COMPLETENESS: completeness(gl, tb, scope=options.scope, keys=options.keys,
+                                       missing=options.missing),
+        }
+    sums = ledger_sums(gl, options.tolerance)
     return {
-        UNBALANCED: unbalanced_lines(gl, rounding=options.rounding, tolerance=options.tolerance),
-        COMPLETENESS: completeness(gl, tb, scope=options.scope, keys=options.keys,
-                                   missing=options.missing),
+        UNBALANCED: unbalanced_lines(gl, rounding=options.rounding, tolerance=options.tolerance,
+                                     sums=sums.journals),
+        COMPLETENESS: completeness_from_sums(sums.accounts, balance_sums(tb), scope=options.scope,
+                                             keys=options.keys, missing=options.missing),
     }
 
 

@@ -61,3 +61,18 @@ def test_concurrent_run_writes_both(spark, small_folder, out_dir):
     gl, tb = _inputs(small_folder)
     counts = _counts(audit.run_audit(spark, gl, tb, out_dir, audit.CONCURRENT))
     assert counts["completeness"] > 0 and counts["unbalanced"] > 0
+
+
+def test_single_pass_sums_match_separate_reports(spark, data_dir):
+    from ledgerlens.sources.readers import read_gl, read_tb
+    from tests.helpers import as_set
+
+    folder = os.path.join(data_dir, "odd")
+    gl = read_gl(spark, f"{folder}/gl_lines.parquet")
+    tb = read_tb(spark, f"{folder}/tb_balances.parquet")
+    for options in (audit.DEFAULT, audit.SINGLE_FILE, audit.CONCURRENT):
+        one = audit.audit_reports(gl, tb, audit.AuditOptions(**{**options.__dict__,
+                                                                "single_pass": True}))
+        two = audit.audit_reports(gl, tb, options)
+        for name in one:
+            assert as_set(one[name]) == as_set(two[name])
