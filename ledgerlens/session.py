@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 # Settings a ledger job wants on any cluster: adaptive execution re-plans
 # joins and shuffle sizes at run time and splits skewed join partitions; the
 # RocksDB state store keeps streaming state (one entry per journal) on disk
-# rather than in executor memory.
+# rather than in executor memory; checkpoint files a job no longer references
+# are removed while the session runs.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
