@@ -66,31 +66,40 @@ class SchemaMismatch(ValueError):
                          + "; ".join(p.describe() for p in problems))
 
 
-def schema_problems(found: StructType, contract: StructType, table: str,
+def columns_of(schema: StructType) -> list[tuple[str, str]]:
+    """A schema as (name, type name) pairs, type names as Spark prints them."""
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
+def column_problems(found: list[tuple[str, str]], contract: StructType, table: str,
                     strict: bool = True) -> list[SchemaProblem]:
-    """Every difference between ``found`` and ``contract``.
+    """Every difference between the ``found`` (name, type name) columns and
+    ``contract``.
 
     Strict mode reports missing, retyped, moved and extra columns. Lenient
     mode reports only missing and retyped ones, so other orders and extra
     columns pass. A column that is both moved and retyped counts as 'type'.
     """
-    found_pos = {f.name: (i, f.dataType) for i, f in enumerate(found.fields, start=1)}
+    found_pos = {name: (i, dtype) for i, (name, dtype) in enumerate(found, start=1)}
     problems: list[SchemaProblem] = []
-    for i, field in enumerate(contract.fields, start=1):
-        expected_type = field.dataType.simpleString()
-        if field.name not in found_pos:
-            problems.append(SchemaProblem(table, field.name, "missing", expected_type, None))
+    for i, (name, expected_type) in enumerate(columns_of(contract), start=1):
+        if name not in found_pos:
+            problems.append(SchemaProblem(table, name, "missing", expected_type, None))
             continue
-        pos, dtype = found_pos[field.name]
-        if dtype != field.dataType:
-            problems.append(SchemaProblem(table, field.name, "type", expected_type,
-                                          dtype.simpleString()))
+        pos, dtype = found_pos[name]
+        if dtype != expected_type:
+            problems.append(SchemaProblem(table, name, "type", expected_type, dtype))
         elif strict and pos != i:
-            problems.append(SchemaProblem(table, field.name, "position", str(i), str(pos)))
+            problems.append(SchemaProblem(table, name, "position", str(i), str(pos)))
     if strict:
         names = set(contract.names)
-        for f in found.fields:
-            if f.name not in names:
-                problems.append(SchemaProblem(table, f.name, "extra", None,
-                                              f.dataType.simpleString()))
+        for name, dtype in found:
+            if name not in names:
+                problems.append(SchemaProblem(table, name, "extra", None, dtype))
     return problems
+
+
+def schema_problems(found: StructType, contract: StructType, table: str,
+                    strict: bool = True) -> list[SchemaProblem]:
+    """Every difference between the schema ``found`` and ``contract``."""
+    return column_problems(columns_of(found), contract, table, strict)

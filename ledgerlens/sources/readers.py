@@ -7,8 +7,6 @@ nulls and would otherwise hide the fault.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,30 +16,17 @@ from ledgerlens.sources.contracts import (
     TB_SCHEMA,
     SchemaMismatch,
     SchemaProblem,
-    schema_problems,
+    column_problems,
 )
-
-# Footers are read by a small pool of driver threads; each read touches one
-# file's metadata only.
-_FOOTER_THREADS = 16
-
-
-def parquet_file_schemas(spark: SparkSession, path: str) -> list[tuple[str, StructType]]:
-    """The schema stored in each data file of a file, folder or glob."""
-    files = sorted(spark.read.parquet(path).inputFiles())
-    if len(files) <= 1:
-        return [(f, spark.read.parquet(f).schema) for f in files]
-    with ThreadPoolExecutor(max_workers=min(_FOOTER_THREADS, len(files))) as pool:
-        schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
-    return list(zip(files, schemas))
+from ledgerlens.sources.footers import distinct_file_schemas
 
 
 def dataset_problems(spark: SparkSession, path: str, contract: StructType, table: str,
                      strict: bool = True) -> list[SchemaProblem]:
-    """Distinct contract problems over all files of a dataset, in file order."""
+    """Distinct contract problems over all files of a dataset."""
     seen: dict[tuple, SchemaProblem] = {}
-    for _, schema in parquet_file_schemas(spark, path):
-        for p in schema_problems(schema, contract, table, strict):
+    for columns, _, _ in sorted(distinct_file_schemas(spark, path), key=lambda s: s[1]):
+        for p in column_problems(columns, contract, table, strict):
             seen.setdefault((p.column, p.problem, p.expected, p.found), p)
     return list(seen.values())
 

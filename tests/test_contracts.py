@@ -67,3 +67,16 @@ def test_schema_report_of_the_ledger_folder(spark, small_folder):
     rows = folder_jobs.ledger_schema_check(spark, small_folder).collect()
     assert {r["Table_Name"] for r in rows} == {"gl_extract"}
     assert sorted(r["Problem"] for r in rows) == ["extra"] + ["position"] * 6
+
+
+def test_footers_read_in_tasks_agree_with_the_driver(spark, small_folder, out_dir):
+    from ledgerlens.sources.footers import distinct_file_schemas
+
+    gl = read_gl(spark, f"{small_folder}/gl_lines.parquet")
+    gl.repartition(6).write.parquet(os.path.join(out_dir, "a"))
+    gl.limit(5).drop("GL_Effective_Date").write.parquet(os.path.join(out_dir, "b"))
+    pattern = os.path.join(out_dir, "*")
+    on_driver = distinct_file_schemas(spark, pattern)
+    in_tasks = distinct_file_schemas(spark, pattern, driver_limit=0)
+    assert sorted((c, n) for c, _, n in on_driver) == sorted((c, n) for c, _, n in in_tasks)
+    assert len(in_tasks) == 2
