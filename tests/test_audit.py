@@ -76,3 +76,12 @@ def test_single_pass_sums_match_separate_reports(spark, data_dir):
         two = audit.audit_reports(gl, tb, options)
         for name in one:
             assert as_set(one[name]) == as_set(two[name])
+
+
+def test_command_line_audit(spark, small_folder, out_dir, capsys):
+    from ledgerlens.__main__ import main
+
+    gl, tb = _inputs(small_folder)
+    assert main(["audit", "--gl", gl, "--tb", tb, "--output", out_dir]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert set(printed) == {"unbalanced", "completeness"}
