@@ -68,23 +68,12 @@ class ExactAmount:
     finite: Column
     nonfinite: Column
 
-    @staticmethod
-    def of(c: Column | str) -> "ExactAmount":
-        """Split one double amount into its two parts."""
-        c = _col(c)
-        return ExactAmount(F.when(is_finite(c), c.cast(EXACT_TYPE)),
-                           F.when(~is_finite(c), c))
-
     @staticmethod
     def from_columns(prefix: str) -> "ExactAmount":
         """Re-read an amount stored by :func:`exact_sum` under ``prefix``."""
         parts = [F.col(f"{prefix}__{p}") for p in SUM_PARTS]
         return ExactAmount(_join_parts(*parts[:4]), parts[4])
 
-    @staticmethod
-    def zero() -> "ExactAmount":
-        return ExactAmount(decimal_lit(0), F.lit(None).cast("double"))
-
     def as_double(self) -> Column:
         """The amount as a double: exact part first, then any NaN or infinity."""
         exact = self.finite.cast("double")
