@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import journals, layout, reconcile, summaries
+from ledgerlens.operators import duplicates, journals, layout, reconcile, summaries
 from ledgerlens.plans import audit, scaleout
 from ledgerlens.session import scratch_folder
 from ledgerlens.sources.contracts import GL_SCHEMA, TB_SCHEMA
@@ -131,6 +131,11 @@ def journal_count_approx(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.journal_count_approx(_gl(spark, folder))
 
 
+def duplicate_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows stored more than once, with their number of copies."""
+    return duplicates.duplicate_lines(_gl(spark, folder))
+
+
 # -- sources -----------------------------------------------------------------
 
 def read_gl_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,3 +43,20 @@ def test_mismatch_is_null_safe(spark):
     got = sorted((r["GL_Journal_ID"] or "", r["Expected_Journal_ID"] or "")
                  for r in journal_id_mismatch(gl).collect())
     assert got == [("", "U-D-Y"), ("-D-Y", ""), ("u-D-Y", "U-D-Y")]
+
+
+def test_duplicate_lines_exact_with_nulls_and_nan(spark):
+    from ledgerlens.operators.duplicates import duplicate_lines
+
+    nan = float("nan")
+    row = ("U", "D", "Y", "1", "d", "1000", 5.0, "U-D-Y")
+    gl = gl_rows(spark, [
+        row, row, row,                                      # three copies
+        ("U", None, "Y", "1", "d", "1000", nan, None),      # twice, with nulls and NaN
+        ("U", None, "Y", "1", "d", "1000", nan, None),
+        (None, "U", "Y", "1", "d", "1000", nan, None),      # same values moved: not a copy
+        ("U", "D", "Y", "2", "d", "1000", 5.0, "U-D-Y"),    # once
+    ])
+    got = sorted((r["GL_Doc_Number"], r["Copies"]) for r in duplicate_lines(gl).collect())
+    assert got == [(None, 2), ("D", 3)]
+    assert duplicate_lines(gl, broadcast_limit_bytes=0).count() == 2
