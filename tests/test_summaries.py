@@ -57,6 +57,6 @@ def test_duplicate_lines_exact_with_nulls_and_nan(spark):
         (None, "U", "Y", "1", "d", "1000", nan, None),      # same values moved: not a copy
         ("U", "D", "Y", "2", "d", "1000", 5.0, "U-D-Y"),    # once
     ])
-    got = sorted((r["GL_Doc_Number"], r["Copies"]) for r in duplicate_lines(gl).collect())
-    assert got == [(None, 2), ("D", 3)]
+    got = sorted((r["GL_Doc_Number"] or "", r["Copies"]) for r in duplicate_lines(gl).collect())
+    assert got == [("", 2), ("D", 3)]
     assert duplicate_lines(gl, broadcast_limit_bytes=0).count() == 2
