@@ -139,23 +139,51 @@ def _join_parts(hi: Column, mid: Column, lo: Column, other: Column) -> Column:
                    + F.coalesce(other, decimal_lit(0))).cast(EXACT_TYPE))
 
 
-def _sum_parts(c: Column | str) -> list[Column]:
-    """Sums of the three limbs of six-decimal amounts, of the other finite
-    amounts and of the non-finite amounts, in ``SUM_PARTS`` order."""
+def _row_parts(c: Column | str) -> tuple[Column, Column, Column]:
+    """One amount as whole millionths (long), as another finite amount
+    (``DECIMAL(38,6)``) or as a non-finite double; the other two are null."""
     c = _col(c)
     scaled = c * F.lit(1e6)
     whole = F.rint(scaled)
     tidy = (F.abs(c) < F.lit(MICRO_LIMIT)) & (F.abs(scaled - whole) < F.lit(MICRO_SLACK))
-    # The cast applies to already filtered values, so NaN never reaches it.
+    # The casts apply to already filtered values, so NaN never reaches them.
     micro = F.when(tidy, whole).cast("long")
+    other = F.when(~tidy & is_finite(c), c).cast(EXACT_TYPE)
+    nonfinite = F.when(~tidy & ~is_finite(c), c)
+    return micro, other, nonfinite
+
+
+def _limb_sums(micro: Column, other: Column, nonfinite: Column) -> list[Column]:
     hi = F.shiftright(micro, 2 * LIMB_BITS)
     mid = F.shiftright(micro, LIMB_BITS).bitwiseAND(F.lit(LIMB_MASK))
     lo = micro.bitwiseAND(F.lit(LIMB_MASK))
-    other = F.when(~tidy & is_finite(c), c).cast(EXACT_TYPE)
-    nonfinite = F.when(~tidy & ~is_finite(c), c)
     return [F.sum(hi), F.sum(mid), F.sum(lo), F.sum(other), F.sum(nonfinite)]
 
 
+def _sum_parts(c: Column | str) -> list[Column]:
+    """Sums of the three limbs of six-decimal amounts, of the other finite
+    amounts and of the non-finite amounts, in ``SUM_PARTS`` order."""
+    return _limb_sums(*_row_parts(c))
+
+
+def amount_parts(c: Column | str, prefix: str) -> list[Column]:
+    """Per-row columns that :func:`sum_of_parts` sums exactly.
+
+    Selecting them before a ``groupBy`` computes each row's split once
+    instead of once per aggregate, which is what large aggregations use.
+    """
+    micro, other, nonfinite = _row_parts(c)
+    return [micro.alias(f"{prefix}__m"), other.alias(f"{prefix}__x"),
+            nonfinite.alias(f"{prefix}__n")]
+
+
+def sum_of_parts(prefix: str) -> list[Column]:
+    """Aggregates over :func:`amount_parts` columns, read back with
+    ``ExactAmount.from_columns(prefix)``."""
+    sums = _limb_sums(F.col(f"{prefix}__m"), F.col(f"{prefix}__x"), F.col(f"{prefix}__n"))
+    return [s.alias(f"{prefix}__{name}") for s, name in zip(sums, SUM_PARTS)]
+
+
 def exact_sum(c: Column | str, prefix: str) -> list[Column]:
     """Aggregate columns that sum ``c`` exactly; read back with
     ``ExactAmount.from_columns(prefix)``. Nulls are skipped and a group of

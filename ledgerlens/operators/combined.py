@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.amounts import SUM_PARTS, exact_sum
+from ledgerlens.functions.amounts import SUM_PARTS, amount_parts, sum_of_parts
 from ledgerlens.operators.journals import AMOUNT, JOURNAL, line_counts
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.contracts import GL_ACCOUNT_KEY
@@ -54,8 +54,9 @@ def ledger_sums(gl: DataFrame, tolerance: str | None = None) -> LedgerSums:
                           amount.alias(_X), F.lit(True).alias(_C))
     tagged = (gl.select(F.inline(F.array(by_journal, by_account)))
               .where(F.col(_C)))
-    sums = tagged.groupBy(_SET, _K1, _K2, _K3).agg(
-        *exact_sum(_X, "sum"), F.count(F.lit(1)).alias("Line_Count"))
+    sums = (tagged.select(_SET, _K1, _K2, _K3, *amount_parts(_X, "sum"))
+            .groupBy(_SET, _K1, _K2, _K3)
+            .agg(*sum_of_parts("sum"), F.count(F.lit(1)).alias("Line_Count")))
     checkpoint_root(gl.sparkSession)
     stored = sums.checkpoint(eager=True)
 

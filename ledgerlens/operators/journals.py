@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.amounts import ExactAmount, exact_sum
+from ledgerlens.functions.amounts import ExactAmount, amount_parts, sum_of_parts
 from ledgerlens.operators.sizing import DEFAULT_BROADCAST_LIMIT_BYTES, measured_join_side
 from ledgerlens.operators.ordering import sorted_report
 
@@ -73,8 +73,9 @@ def journal_sums(gl: DataFrame, tolerance: str | None = None) -> DataFrame:
     """Exact sum parts (``total__exact``, ``total__nonfinite``) and line
     count per journal over its counted lines."""
     return (counted_lines(gl, tolerance)
+            .select(JOURNAL, *amount_parts(AMOUNT, "total"))
             .groupBy(JOURNAL)
-            .agg(*exact_sum(AMOUNT, "total"), F.count(F.lit(1)).alias("Line_Count")))
+            .agg(*sum_of_parts("total"), F.count(F.lit(1)).alias("Line_Count")))
 
 
 def journal_is_flagged(total: ExactAmount, rounding: str = "half_up",

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.amounts import ExactAmount, exact_sum
+from ledgerlens.functions.amounts import ExactAmount, amount_parts, sum_of_parts
 from ledgerlens.operators.ordering import sorted_report
 from ledgerlens.sources.contracts import GL_ACCOUNT_KEY, TB_ACCOUNT_KEY
 
@@ -36,14 +36,15 @@ MISSING_MODES = ("zero", "null", "zero_in_difference", "nan_to_zero")
 
 def activity_sums(gl: DataFrame) -> DataFrame:
     """Exact GL activity per account key, kept as exact parts."""
-    return gl.groupBy(*GL_ACCOUNT_KEY).agg(*exact_sum("GL_Local_Amount", "activity"))
+    return (gl.select(*GL_ACCOUNT_KEY, *amount_parts("GL_Local_Amount", "activity"))
+            .groupBy(*GL_ACCOUNT_KEY).agg(*sum_of_parts("activity")))
 
 
 def balance_sums(tb: DataFrame) -> DataFrame:
     """Exact opening and ending sums per TB key, kept as exact parts."""
-    return tb.groupBy(*TB_ACCOUNT_KEY).agg(
-        *exact_sum("TB_Amount_Opening_Balance", "opening"),
-        *exact_sum("TB_Amount_Ending_Balance", "ending"))
+    return (tb.select(*TB_ACCOUNT_KEY, *amount_parts("TB_Amount_Opening_Balance", "opening"),
+                      *amount_parts("TB_Amount_Ending_Balance", "ending"))
+            .groupBy(*TB_ACCOUNT_KEY).agg(*sum_of_parts("opening"), *sum_of_parts("ending")))
 
 
 def account_activity(gl: DataFrame) -> DataFrame:
