@@ -41,9 +41,9 @@ def _check_rule(rounding: str) -> None:
 def line_counts(amount: Column, tolerance: str | None = None) -> Column:
     """Whether a line takes part in its journal's total.
 
-    Without a tolerance: amount not null and not 0 (NaN counts). With one:
-    absolute amount above the tolerance, or NaN. The comparison is written
-    as two plain comparisons so the scan can use it.
+    Without a tolerance: amount not null and not 0 (NaN counts); the scan
+    receives this as a pushed filter. With one: absolute amount above the
+    tolerance, or NaN, written as plain comparisons rather than ``abs``.
     """
     if tolerance is None:
         return amount != F.lit(0.0)
@@ -70,8 +70,9 @@ def journal_totals(gl: DataFrame, tolerance: str | None = None) -> DataFrame:
 
 
 def journal_sums(gl: DataFrame, tolerance: str | None = None) -> DataFrame:
-    """Exact sum parts (``total__exact``, ``total__nonfinite``) and line
-    count per journal over its counted lines."""
+    """Exact sum parts (``total__hi`` to ``total__nonfinite``, read with
+    ``ExactAmount.from_columns("total")``) and line count per journal over
+    its counted lines."""
     return (counted_lines(gl, tolerance)
             .select(JOURNAL, *amount_parts(AMOUNT, "total"))
             .groupBy(JOURNAL)
