@@ -16,13 +16,16 @@ def _normalized(path: str) -> str:
 
 
 def refuse_overlap(output: str, inputs: list[str]) -> None:
-    """Fail when the output folder is an input or contains one, so an
-    overwrite can never destroy the data it reads."""
+    """Fail when the output folder is an input, contains one or lies inside
+    one, so an overwrite can never destroy the data it reads and reports
+    never become part of an input dataset."""
     out = _normalized(output)
     for path in inputs:
         src = _normalized(path.split("*")[0])
         if src == out or src.startswith(out + "/"):
             raise ValueError(f"output folder {output!r} contains the input {path!r}")
+        if out.startswith(src + "/"):
+            raise ValueError(f"output folder {output!r} lies inside the input {path!r}")
 
 
 def write_report(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -85,3 +85,9 @@ def test_command_line_audit(spark, small_folder, out_dir, capsys):
     assert main(["audit", "--gl", gl, "--tb", tb, "--output", out_dir]) == 0
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert set(printed) == {"unbalanced", "completeness"}
+
+
+def test_output_inside_an_input_is_refused(spark, small_folder):
+    gl, tb = _inputs(small_folder)
+    with pytest.raises(ValueError, match="lies inside the input"):
+        audit.run_audit(spark, gl, tb, f"{gl}/reports")
