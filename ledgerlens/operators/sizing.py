@@ -25,9 +25,14 @@ def measured_join_side(side: DataFrame, string_cols: list[str],
 
     The size bound is exact: row count times a fixed overhead plus the sum of
     the UTF-8 lengths of the string columns, measured on the checkpointed
-    rows, so it cannot grow unnoticed with the data.
+    rows, so it cannot grow unnoticed with the data. A session that turned
+    broadcasts off (``spark.sql.autoBroadcastJoinThreshold`` of -1) never
+    gets one.
     """
-    checkpoint_root(side.sparkSession)
+    spark = side.sparkSession
+    checkpoint_root(spark)
+    if str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")).strip() == "-1":
+        limit_bytes = 0
     stored = side.checkpoint(eager=True)
     measures = [F.count(F.lit(1)).alias("rows")]
     measures += [F.coalesce(F.sum(F.octet_length(c)), F.lit(0)).alias(f"b{i}")
