@@ -33,3 +33,18 @@ def test_partition_count_from_size(spark, small_folder):
     assert size > 0
     assert partitions_for_size(size, size) == 1
     assert partitions_for_size(size, max(1, size // 3)) >= 3
+
+
+def test_cluster_job_splits_by_target_size(spark, small_folder):
+    from ledgerlens.plans import folder_jobs
+
+    source = f"{small_folder}/gl_lines.parquet"
+    target = max(1, dataset_bytes(spark, source) // 3)
+    clustered = folder_jobs.cluster_gl_by_journal(spark, small_folder, target_bytes=target)
+    files = clustered.inputFiles()
+    assert len(files) >= 2
+    assert clustered.count() == read_gl(spark, source).count()
+    per_file = (clustered.selectExpr("_metadata.file_path AS f", "GL_Journal_ID")
+                .where("GL_Journal_ID IS NOT NULL").distinct()
+                .groupBy("GL_Journal_ID").count().where("count > 1").count())
+    assert per_file == 0

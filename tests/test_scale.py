@@ -98,3 +98,26 @@ def test_output_containing_input_refused(spark, out_dir):
     seed = _seed(spark, out_dir)
     with pytest.raises(ValueError, match="contains the input"):
         scaleout.scale_gl(spark, seed, 2, out_dir)
+
+
+def test_trial_balance_copies_share_keys_and_stay_sorted(spark, out_dir):
+    seed = os.path.join(out_dir, "tbseed")
+    tb_rows(spark, [("BU1", "2024", "1000", 1.0, 2.0), ("BU1", "2023", "1000", 3.0, 4.0),
+                    ("BU2", None, " 2000", None, 5.0), (None, "2024", "1000", 6.0, None)]) \
+        .coalesce(1).write.parquet(seed)
+    out = os.path.join(out_dir, "tb")
+    df = scaleout.scale_tb(spark, seed, 5, out, chunks=2)
+    rows = df.collect()
+    assert len(rows) == 20
+    assert {r["TB_Fiscal_Year"] for r in rows} == {"0000", "0001", "0002", "0003", "0004"}
+    # Seed years merge: both BU1/1000 rows carry the same key in every copy.
+    same_key = [r for r in rows if r["TB_Business_Unit_Code"] == "BU1" and r["TB_Fiscal_Year"] == "0003"]
+    assert sorted((r["TB_Amount_Opening_Balance"], r["TB_Amount_Ending_Balance"]) for r in same_key) == \
+        [(1.0, 2.0), (3.0, 4.0)]
+    files = _files(out)
+    assert len(files) == 3
+    for f in files:
+        t = pq.read_table(f).to_pandas()
+        key = list(zip(*(t[c].fillna("").tolist() for c in
+                         ["TB_Business_Unit_Code", "TB_Fiscal_Year", "TB_Account_Number"])))
+        assert key == sorted(key)
