@@ -121,3 +121,20 @@ def test_trial_balance_copies_share_keys_and_stay_sorted(spark, out_dir):
         key = list(zip(*(t[c].fillna("").tolist() for c in
                          ["TB_Business_Unit_Code", "TB_Fiscal_Year", "TB_Account_Number"])))
         assert key == sorted(key)
+
+
+def test_benchmark_scale_out_file_layout(spark, small_folder):
+    from ledgerlens.plans import folder_jobs
+
+    seeds = {"gl": spark.read.parquet(f"{small_folder}/gl_seed.parquet").count(),
+             "tb": spark.read.parquet(f"{small_folder}/tb_seed.parquet").count()}
+    rows = folder_jobs.scale_ledger_benchmark(spark, small_folder).collect()
+    for dataset, seed_rows in seeds.items():
+        files = sorted((r for r in rows if r["Dataset"] == dataset), key=lambda r: r["File_Index"])
+        assert [r["File_Index"] for r in files] == list(range(425))
+        for r in files[:-1]:
+            first = int(r["First_Year"])
+            assert (first, int(r["Last_Year"]), r["Row_Count"]) == (10 * r["File_Index"], first + 9,
+                                                                    10 * seed_rows)
+        last = files[-1]
+        assert (last["First_Year"], last["Last_Year"], last["Row_Count"]) == ("4240", "4246", 7 * seed_rows)
