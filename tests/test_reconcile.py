@@ -107,3 +107,16 @@ def test_activity_total_equals_ledger_total(spark, small_folder):
 def test_bad_option_rejected(spark):
     with pytest.raises(ValueError):
         completeness(_gl(spark), _tb(spark), scope="gl")
+
+
+def test_empty_ledger(spark, out_dir):
+    from ledgerlens.operators.journals import unbalanced_lines
+    from ledgerlens.sources.contracts import GL_SCHEMA
+    from ledgerlens.sources.readers import read_gl
+
+    spark.createDataFrame([], GL_SCHEMA).write.parquet(out_dir + "/gl")
+    gl = read_gl(spark, out_dir + "/gl")
+    assert unbalanced_lines(gl).count() == 0
+    rows = completeness(gl, _tb(spark)).collect()
+    assert len(rows) == 8  # eight TB keys; account 700's two rows share one
+    assert all(r["Activity"] == 0.0 for r in rows)
