@@ -7,6 +7,7 @@ count of the written copy, read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import InheritableThread
@@ -49,31 +50,42 @@ def report_paths(output: str) -> dict[str, str]:
     return {UNBALANCED: f"{base}/{UNBALANCED}.parquet", COMPLETENESS: f"{base}/{COMPLETENESS}.parquet"}
 
 
-def audit_reports(gl: DataFrame, tb: DataFrame, options: AuditOptions = DEFAULT) -> dict[str, DataFrame]:
-    """The two sorted reports of one audit run, not yet written.
-
-    With ``single_pass`` journal totals and account activity come from one
-    ledger scan (:func:`ledgerlens.operators.combined.ledger_sums`) and the
-    ledger is read once more only for the lines of flagged journals. It
-    saves a ledger read at the cost of emitting every line twice, so it pays
-    where reading storage, not CPU, bounds the job; the default reads the
-    ledger once per report.
+def report_builders(gl: DataFrame, tb: DataFrame,
+                    options: AuditOptions = DEFAULT) -> dict[str, Callable[[], DataFrame]]:
+    """Functions that build the two sorted reports of one audit run.
+
+    Building a report already runs Spark jobs (checkpoints of flagged
+    journals and of the report before its sort), so the concurrent variant
+    calls each builder in its own thread. With ``single_pass`` journal
+    totals and account activity come from one ledger scan
+    (:func:`ledgerlens.operators.combined.ledger_sums`) and the ledger is
+    read once more only for the lines of flagged journals. It saves a ledger
+    read at the cost of emitting every line twice, so it pays where reading
+    storage, not CPU, bounds the job; the default reads the ledger once per
+    report.
     """
     if not options.single_pass:
         return {
-            UNBALANCED: unbalanced_lines(gl, rounding=options.rounding, tolerance=options.tolerance),
-            COMPLETENESS: completeness(gl, tb, scope=options.scope, keys=options.keys,
-                                       missing=options.missing),
+            UNBALANCED: lambda: unbalanced_lines(gl, rounding=options.rounding,
+                                                 tolerance=options.tolerance),
+            COMPLETENESS: lambda: completeness(gl, tb, scope=options.scope, keys=options.keys,
+                                               missing=options.missing),
         }
     sums = ledger_sums(gl, options.tolerance)
     return {
-        UNBALANCED: unbalanced_lines(gl, rounding=options.rounding, tolerance=options.tolerance,
-                                     sums=sums.journals),
-        COMPLETENESS: completeness_from_sums(sums.accounts, balance_sums(tb), scope=options.scope,
-                                             keys=options.keys, missing=options.missing),
+        UNBALANCED: lambda: unbalanced_lines(gl, rounding=options.rounding,
+                                             tolerance=options.tolerance, sums=sums.journals),
+        COMPLETENESS: lambda: completeness_from_sums(sums.accounts, balance_sums(tb),
+                                                     scope=options.scope, keys=options.keys,
+                                                     missing=options.missing),
     }
 
 
+def audit_reports(gl: DataFrame, tb: DataFrame, options: AuditOptions = DEFAULT) -> dict[str, DataFrame]:
+    """The two sorted reports of one audit run, not yet written."""
+    return {name: build() for name, build in report_builders(gl, tb, options).items()}
+
+
 def written_row_counts(spark: SparkSession, output: str) -> DataFrame:
     """Report name and row count of each written report, read back."""
     counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("Row_Count"))
@@ -82,16 +94,19 @@ def written_row_counts(spark: SparkSession, output: str) -> DataFrame:
     return counts[0].unionByName(counts[1])
 
 
-def _write_together(reports: dict[str, DataFrame], paths: dict[str, str], single_file: bool) -> None:
+def _write_together(builders: dict[str, Callable[[], DataFrame]], paths: dict[str, str],
+                    single_file: bool) -> None:
+    """Build and write every report in its own thread; the Spark jobs of
+    both reports share the cluster at the same time."""
     errors: list[BaseException] = []
 
     def run(name: str) -> None:
         try:
-            write_report(reports[name], paths[name], single_file)
+            write_report(builders[name](), paths[name], single_file)
         except BaseException as exc:
             errors.append(exc)
 
-    threads = [InheritableThread(target=run, args=(name,)) for name in reports]
+    threads = [InheritableThread(target=run, args=(name,)) for name in builders]
     for t in threads:
         t.start()
     for t in threads:
@@ -112,11 +127,11 @@ def run_audit(spark: SparkSession, gl_path: str, tb_path: str, output: str,
     refuse_overlap(output, [gl_path, tb_path])
     gl = read_gl(spark, gl_path)
     tb = read_tb(spark, tb_path)
-    reports = audit_reports(gl, tb, options)
+    builders = report_builders(gl, tb, options)
     paths = report_paths(output)
     if options.concurrent:
-        _write_together(reports, paths, options.single_file)
+        _write_together(builders, paths, options.single_file)
     else:
         for name in (UNBALANCED, COMPLETENESS):
-            write_report(reports[name], paths[name], options.single_file)
+            write_report(builders[name](), paths[name], options.single_file)
     return written_row_counts(spark, output)
