@@ -11,6 +11,7 @@ Both commands print one line per written report or file.
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import sys
 
 from ledgerlens.plans import audit, scaleout
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "audit":
         options = VARIANTS[args.variant]
         if args.single_pass:
-            options = audit.AuditOptions(**{**options.__dict__, "single_pass": True})
+            options = dataclasses.replace(options, single_pass=True)
         result = audit.run_audit(spark, args.gl, args.tb, args.output, options)
     else:
         result = scaleout.scale_ledger(spark, args.gl, args.tb, args.number, args.output, args.chunks)

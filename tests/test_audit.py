@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import glob
 import os
 
@@ -71,8 +72,7 @@ def test_single_pass_sums_match_separate_reports(spark, data_dir):
     gl = read_gl(spark, f"{folder}/gl_lines.parquet")
     tb = read_tb(spark, f"{folder}/tb_balances.parquet")
     for options in (audit.DEFAULT, audit.SINGLE_FILE, audit.CONCURRENT):
-        one = audit.audit_reports(gl, tb, audit.AuditOptions(**{**options.__dict__,
-                                                                "single_pass": True}))
+        one = audit.audit_reports(gl, tb, dataclasses.replace(options, single_pass=True))
         two = audit.audit_reports(gl, tb, options)
         for name in one:
             assert as_set(one[name]) == as_set(two[name])
