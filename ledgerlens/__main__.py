@@ -31,6 +31,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--variant", choices=sorted(VARIANTS), default="default")
     run.add_argument("--single-pass", action="store_true",
                      help="compute journal totals and account activity from one ledger scan")
+    run.add_argument("--sequential", action="store_true",
+                     help="build and write the reports one after the other")
     grow = commands.add_parser("scale", help="grow seed GL and TB into N stacks")
     grow.add_argument("--gl", required=True)
     grow.add_argument("--tb", required=True)
@@ -44,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
         options = VARIANTS[args.variant]
         if args.single_pass:
             options = dataclasses.replace(options, single_pass=True)
+        if args.sequential:
+            options = dataclasses.replace(options, concurrent=False)
         result = audit.run_audit(spark, args.gl, args.tb, args.output, options)
     else:
         result = scaleout.scale_ledger(spark, args.gl, args.tb, args.number, args.output, args.chunks)

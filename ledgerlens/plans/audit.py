@@ -2,7 +2,9 @@
 
 Each variant validates both inputs strictly before it touches the output
 folder, writes the two reports and returns one row per report with the row
-count of the written copy, read back from storage.
+count of the written copy, read back from storage. The two reports are
+independent, so by default each is built and written in its own thread and
+their Spark jobs share the cluster; ``concurrent=False`` runs them in turn.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ class AuditOptions:
     keys: str = "either"
     missing: str = "zero"
     single_file: bool = False
-    concurrent: bool = False
+    concurrent: bool = True
     single_pass: bool = False
 
 
@@ -41,8 +43,8 @@ DEFAULT = AuditOptions()
 # Tolerance-based unbalanced report and TB-scoped completeness, one file each.
 SINGLE_FILE = AuditOptions(tolerance="0.00001", scope="tb", missing="zero_in_difference",
                            single_file=True)
-# Half-even unbalanced report and null-gap completeness, written together.
-CONCURRENT = AuditOptions(rounding="half_even", missing="null", concurrent=True)
+# Half-even unbalanced report and null-gap completeness.
+CONCURRENT = AuditOptions(rounding="half_even", missing="null")
 
 
 def report_paths(output: str) -> dict[str, str]:
@@ -55,8 +57,8 @@ def report_builders(gl: DataFrame, tb: DataFrame,
     """Functions that build the two sorted reports of one audit run.
 
     Building a report already runs Spark jobs (checkpoints of flagged
-    journals and of the report before its sort), so the concurrent variant
-    calls each builder in its own thread. With ``single_pass`` journal
+    journals and of the report before its sort), so a concurrent run calls
+    each builder in its own thread. With ``single_pass`` journal
     totals and account activity come from one ledger scan
     (:func:`ledgerlens.operators.combined.ledger_sums`) and the ledger is
     read once more only for the lines of flagged journals. It saves a ledger
