@@ -138,3 +138,13 @@ def test_benchmark_scale_out_file_layout(spark, small_folder):
                                                                     10 * seed_rows)
         last = files[-1]
         assert (last["First_Year"], last["Last_Year"], last["Row_Count"]) == ("4240", "4246", 7 * seed_rows)
+
+
+def test_command_line_scale(spark, small_folder, out_dir, capsys):
+    from ledgerlens.__main__ import main
+
+    code = main(["scale", "--gl", f"{small_folder}/gl_seed.parquet", "--tb", f"{small_folder}/tb_seed.parquet",
+                 "--number", "3", "--output", out_dir, "--chunks", "2"])
+    assert code == 0
+    lines = [line.split("\t") for line in capsys.readouterr().out.strip().splitlines()]
+    assert sorted((d, int(i)) for d, i, *_ in lines) == [("gl", 0), ("gl", 1), ("tb", 0), ("tb", 1)]
