@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.words import shingle_sets
+from ledgerlens.operators.sizing import measured_join_side
 from ledgerlens.session import checkpoint_root
 
 #: Classes of shingles, by hash, whose counts bound the overlap of two sets.
@@ -83,7 +84,7 @@ def _candidates(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, D
     sizes = part.select("doc_id", "size")
     open_ = (sizes.where("size > 0").join(own, "doc_id", "left")
              .where(F.coalesce("own", F.lit(0)) <= F.col("size") - _least_overlap(F.col("size"), percent)))
-    return sizes, docs.join(open_.select("doc_id"), "doc_id", "left_semi")
+    return sizes, docs.join(measured_join_side(open_.select("doc_id"), []), "doc_id", "left_semi")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
