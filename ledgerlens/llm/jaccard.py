@@ -7,8 +7,9 @@ none of which can lose a link:
    over the corpus. A text with more shingles of its own than a partner could
    lack is alone.
 2. Equal sets become one set with members.
-3. The shingles of each remaining set are put in rare-first order. Two similar
-   sets share one of their first few shingles, so sets meet on those only.
+3. The shingles of each remaining set are put in rare-first order, within the
+   half of the hash range that comes first. Two similar sets share one of
+   their first few shingles, so sets meet on those only.
 
 Sets that meet on a shingle are first compared with one of them, the hub. A
 large group of near copies is thereby linked without listing all its pairs.
@@ -110,16 +111,22 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     sets = (full.join(member.where("doc_id = id").select("doc_id"), "doc_id", "left_semi")
             .select(F.col("doc_id").alias("id"), "size", classes.alias("classes"), "shingles").checkpoint())
 
-    each = sets.select("id", "size", F.explode("shingles").alias("shingle"))
+    # Shingles in the lower half of the hash range come first, the rare ones before the others. The upper half, in the
+    # order of hashes, only follows where a short prefix has not ended by then, so its shingles need not be counted.
+    lower, upper = F.filter("shingles", lambda s: s >= 0), F.filter("shingles", lambda s: s < 0)
+    length = F.col("size") - _least_overlap(F.col("size"), percent) + 1
+    each = sets.select("id", "size", F.size(lower).alias("lower"), F.explode(lower).alias("shingle"))
     shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    ordered = (each.join(shared, "shingle").groupBy("id", "size")
+    ordered = (each.join(shared, "shingle").groupBy("id", "size", "lower")
                .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared")))
-    alone = F.col("size") - F.size("shared")
-    first = F.col("size") - _least_overlap(F.col("size"), percent) + 1 - alone
-    prefix = (ordered.where(first > 0).select("id", "size", alone.alias("alone"), F.posexplode(
-        F.slice("shared", F.lit(1), F.least(first, F.size("shared")).cast("int"))).alias("place", "x"))
-        .select("id", "size", (F.col("alone") + F.col("place")).alias("place"), F.col("x.shingle").alias("shingle"))
-        .checkpoint())
+    alone = F.col("lower") - F.size("shared")
+    counted = (ordered.where(length > alone).select("id", "size", alone.alias("before"), F.posexplode(
+        F.slice("shared", F.lit(1), F.least(length - alone, F.size("shared")).cast("int"))).alias("place", "x"))
+        .select("id", "size", (F.col("before") + F.col("place")).alias("place"), F.col("x.shingle").alias("shingle")))
+    others = (sets.where(length > F.size(lower)).select("id", "size", F.size(lower).alias("before"), F.posexplode(
+        F.slice(upper, F.lit(1), (length - F.size(lower)).cast("int"))).alias("place", "shingle"))
+        .select("id", "size", (F.col("before") + F.col("place")).alias("place"), "shingle"))
+    prefix = counted.unionByName(others).checkpoint()
 
     hubs = (prefix.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("id"), "id", "size")).alias("hub"),
                                           F.count(F.lit(1)).alias("sets")).where("sets > 1"))
