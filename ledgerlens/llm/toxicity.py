@@ -21,7 +21,7 @@ from ledgerlens.llm.words import BYTE_VALUES, find_words, hash_words, mix, text_
 
 BITS = 18
 #: At most so many labelled documents are used for fitting.
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 10_000
 #: Terms that name groups of people; each is swapped for the next one.
 IDENTITY_TERMS = ("women", "men", "muslims", "christians", "jews", "hindus", "gay", "straight", "black", "white",
                   "asian", "latino", "immigrants", "refugees", "disabled", "elderly", "transgender", "atheists")
@@ -77,7 +77,7 @@ def telling_features(rows: list[np.ndarray], toxic: np.ndarray, least: float) ->
 
 
 def fit_toxicity(rows: list[np.ndarray], labels: np.ndarray, twins: list[np.ndarray], steady: float = 10.0,
-                 ridge: float = 1e-4, least: float = 4.5, steps: int = 200) -> LinearModel:
+                 ridge: float = 1e-4, least: float = 3.5, steps: int = 200) -> LinearModel:
     """Logistic model over the telling features, fitted by Adam steps.
 
     ``twins`` has the features of each text's counterfactual, or none;
