@@ -7,9 +7,8 @@ none of which can lose a link:
    over the corpus. A text with more shingles of its own than a partner could
    lack is alone.
 2. Equal sets become one set with members.
-3. The shingles of each remaining set are put in rare-first order, within the
-   half of the hash range that comes first. Two similar sets share one of
-   their first few shingles, so sets meet on those only.
+3. The shingles of each remaining set are put in rare-first order. Two similar
+   sets share one of their first few shingles, so sets meet on those only.
 
 Sets that meet on a shingle are first compared with one of them, the hub. A
 large group of near copies is thereby linked without listing all its pairs.
@@ -19,6 +18,7 @@ length, position and suffix, and verified once per pair.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,6 +56,21 @@ def _shingles(docs: DataFrame, words: int, share: float) -> DataFrame:
     return docs.mapInArrow(extract, "doc_id long, size long, shingles array<long>")
 
 
+def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
+    """(doc_id, size, shingles, classes, key): all shingles, their number in each class, and a digest of the set."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(shingle_sets(batch["text"], words))
+            classes = [np.bincount((s & np.uint64(_CLASSES - 1)).astype(np.int64), minlength=_CLASSES).tolist() for s in sets]
+            yield pa.record_batch([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), _lists(sets),
+                                   pa.array(classes, pa.list_(pa.int32())),
+                                   pa.array([hashlib.sha256(s.tobytes()).digest() for s in sets], pa.binary())],
+                                  ["doc_id", "size", "shingles", "classes", "key"])
+
+    return docs.mapInArrow(extract, "doc_id long, size long, shingles array<long>, classes array<int>, key binary")
+
+
 def _least_overlap(size: Column, percent: int) -> Column:
     """Shingles that a set of this size shares with any partner, at least."""
     return F.ceil(size * percent / F.lit(100))
@@ -102,51 +117,54 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     checkpoint_root(docs.sparkSession)
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sizes, open_ = _candidates(docs, words, percent)
-    full = (_shingles(open_, words, 1.0)
-            .withColumn("key", F.sha2(F.concat_ws(",", F.col("shingles").cast("array<string>")), 256)).checkpoint())
+    full = _whole_sets(open_, words).checkpoint()
     groups = full.groupBy("key").agg(F.min("doc_id").alias("id"))
     member = full.select("doc_id", "key").join(groups, "key").select("doc_id", "id").checkpoint()
-    classes = F.transform(F.sequence(F.lit(0), F.lit(_CLASSES - 1)), lambda c: F.size(
-        F.filter("shingles", lambda s: F.pmod(s, F.lit(_CLASSES)) == c)))
-    sets = (full.join(member.where("doc_id = id").select("doc_id"), "doc_id", "left_semi")
-            .select(F.col("doc_id").alias("id"), "size", classes.alias("classes"), "shingles").checkpoint())
-
-    # Shingles in the lower half of the hash range come first, the rare ones before the others. The upper half, in the
-    # order of hashes, only follows where a short prefix has not ended by then, so its shingles need not be counted.
-    lower, upper = F.filter("shingles", lambda s: s >= 0), F.filter("shingles", lambda s: s < 0)
-    length = F.col("size") - _least_overlap(F.col("size"), percent) + 1
-    each = sets.select("id", "size", F.size(lower).alias("lower"), F.explode(lower).alias("shingle"))
+    copies = measured_join_side(member.where("doc_id <> id").select("doc_id"), [])
+    sets = (full.join(copies, "doc_id", "left_anti")
+            .select(F.col("doc_id").alias("id"), "size", "classes", "shingles"))
+
+    each = sets.select("id", "size", F.explode("shingles").alias("shingle"))
     shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    ordered = (each.join(shared, "shingle").groupBy("id", "size", "lower")
-               .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared")))
-    alone = F.col("lower") - F.size("shared")
-    counted = (ordered.where(length > alone).select("id", "size", alone.alias("before"), F.posexplode(
-        F.slice("shared", F.lit(1), F.least(length - alone, F.size("shared")).cast("int"))).alias("place", "x"))
-        .select("id", "size", (F.col("before") + F.col("place")).alias("place"), F.col("x.shingle").alias("shingle")))
-    others = (sets.where(length > F.size(lower)).select("id", "size", F.size(lower).alias("before"), F.posexplode(
-        F.slice(upper, F.lit(1), (length - F.size(lower)).cast("int"))).alias("place", "shingle"))
-        .select("id", "size", (F.col("before") + F.col("place")).alias("place"), "shingle"))
-    prefix = counted.unionByName(others).checkpoint()
-
-    hubs = (prefix.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("id"), "id", "size")).alias("hub"),
+    ordered = (each.join(shared, "shingle").groupBy("id", "size")
+               .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
+               .withColumn("own", F.col("size") - F.size("shared")))
+    first = F.col("size") - _least_overlap(F.col("size"), percent) + 1 - F.col("own")
+    prefix = (ordered.where(first > 0).select("id", "size", "own", F.posexplode(
+        F.slice("shared", F.lit(1), F.least(first, F.size("shared")).cast("int"))).alias("place", "x"))
+        .select("id", "size", "own", (F.col("own") + F.col("place")).alias("place"), F.col("x.shingle").alias("shingle"))
+        .checkpoint())
+
+    # The hub is the set with the fewest shingles of its own: of near copies, the one that most others are similar to.
+    hubs = (prefix.groupBy("shingle").agg(F.min(F.struct("own", "size", "id")).alias("hub"),
                                           F.count(F.lit(1)).alias("sets")).where("sets > 1"))
     near = (prefix.join(hubs, "shingle").where("id <> hub.id")
-            .where((F.least("size", "hub.size") * 100 >= F.greatest("size", "hub.size") * percent))
+            .where(F.least("size", "hub.size") * 100 >= F.greatest("size", "hub.size") * percent)
             .groupBy("id").agg(F.mode("hub.id").alias("a")).select("a", F.col("id").alias("b")))
     links = _verified(near, sets, percent).checkpoint()
     part = connected_components(links)
 
+    # Shingles that only one of two sets has count against both. A set whose own ones leave no room for those of the
+    # set with the fewest, in whatever component, has no partner elsewhere.
     placed = prefix.join(part, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
-    meeting = placed.groupBy("shingle", "component").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    fewest = (placed.groupBy("shingle").agg(F.min(F.struct("own", "component")).alias("least"), F.min("component").alias("one"),
+                                            F.max("component").alias("other")).where("one <> other").select("shingle", "least"))
+    against = F.col("own") + F.when(F.col("component") != F.col("least.component"), F.col("least.own")).otherwise(0)
+    placed = (placed.join(fewest, "shingle").where(against * percent <= (F.col("size") - F.col("own")) * (100 - percent))
+              .drop("least").checkpoint())
+    meeting = placed.groupBy("shingle", "component").agg(F.min("size").alias("least"), F.max("size").alias("most"), F.min("own").alias("own"))
     across = (meeting.alias("l").join(meeting.alias("r"), "shingle").where("l.component < r.component")
               .where(F.col("l.most") * 100 >= F.col("r.least") * percent)
               .where(F.col("r.most") * 100 >= F.col("l.least") * percent)
+              .where((F.col("l.own") + F.col("r.own")) * percent <= F.least("l.most", "r.most") * (100 - percent))
               .select("shingle", F.col("l.component").alias("one"), F.col("r.component").alias("two")))
-    one = placed.select("shingle", F.col("component").alias("one"), F.struct("id", "size", "place").alias("x"))
-    two = placed.select("shingle", F.col("component").alias("two"), F.struct("id", "size", "place").alias("y"))
+    one = placed.select("shingle", F.col("component").alias("one"), F.struct("id", "size", "own", "place").alias("x"))
+    two = placed.select("shingle", F.col("component").alias("two"), F.struct("id", "size", "own", "place").alias("y"))
     overlap = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
     pairs = (across.join(one, ["shingle", "one"]).join(two, ["shingle", "two"])
              .where(F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
+             .where((F.col("x.own") + F.col("y.own")) * percent
+                    <= F.least(F.col("x.size") - F.col("x.own"), F.col("y.size") - F.col("y.own")) * (100 - percent))
              .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
              .agg(F.max(overlap).alias("overlap"), F.first(F.col("x.size") + F.col("y.size")).alias("total"))
              .where(F.col("overlap") * (100 + percent) >= F.col("total") * percent).select("a", "b"))
