@@ -11,12 +11,12 @@ DEFAULT_TARGET_FILE_BYTES = 100 * 1024 * 1024
 
 
 def dataset_bytes(spark: SparkSession, path: str) -> int:
-    """Total stored size of the Parquet files under ``path``.
+    """Total stored size of the data files under ``path``, whatever their names.
 
     The binary-file source is asked for the ``length`` column only, so it
     lists files and never opens them; the sum runs as a Spark job.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+    files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true").load(path).select("length"))
     return int(files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
 
@@ -33,7 +33,9 @@ def cluster_by_journal(gl: DataFrame, n_partitions: int) -> DataFrame:
 
     A range partitioner sends every row of one key to one partition, so no
     journal is split; its sampled bounds give partitions of similar row
-    counts, except that a journal larger than a partition stays whole.
+    counts, except that a journal larger than a partition stays whole. Lines
+    without a journal id belong to no journal and are spread by a row hash.
     """
-    return (gl.repartitionByRange(n_partitions, F.col("GL_Journal_ID"))
+    spread = F.when(F.col("GL_Journal_ID").isNull(), F.xxhash64(*gl.columns))
+    return (gl.repartitionByRange(n_partitions, F.col("GL_Journal_ID"), spread)
             .sortWithinPartitions("GL_Journal_ID", "GL_Line_Number"))

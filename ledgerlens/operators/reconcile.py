@@ -130,3 +130,16 @@ def completeness_from_sums(activity: DataFrame, balances: DataFrame, scope: str
         ending.as_double().alias("Ending_Balance"),
         difference.alias("Difference"))
     return sorted_report(report, *REPORT_KEY) if sort else report
+
+
+def completeness_rows(gl: DataFrame, tb: DataFrame) -> DataFrame:
+    """The trial-balance rows behind each completeness difference.
+
+    Every stored row, repeats included, whose account key has a difference
+    other than 0 over all its rows; NaN counts as other. Null key parts are
+    equal among trial-balance rows and never match ledger lines.
+    """
+    off = (completeness(gl, tb, scope="tb", sort=False).where("Difference <> 0")
+           .select(*[F.col(k).alias(f"_{k}") for k in REPORT_KEY], "Difference"))
+    same = [tb[t].eqNullSafe(off[f"_{k}"]) for t, k in zip(TB_ACCOUNT_KEY, REPORT_KEY)]
+    return tb.join(off, same).select(*[tb[c] for c in tb.columns], "Difference")

@@ -71,13 +71,13 @@ def journal_id_mismatch(gl: DataFrame) -> DataFrame:
             .where(~F.col("GL_Journal_ID").eqNullSafe(F.col("Expected_Journal_ID"))))
 
 
-def journal_count_approx(gl: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct journals per (unit, year) with HyperLogLog++.
+def journal_count_approx(gl: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct journals per (unit, year) with a HyperLogLog sketch.
 
-    Each group keeps a fixed-size sketch instead of its journal ids, so the
-    memory per group does not grow with the data. ``relative_sd=0.01`` puts
-    a 5% error five standard deviations out; a group without journal ids
-    gives exactly 0.
+    Each group keeps a sketch of at most 2**``sketch_bits`` registers instead
+    of its journal ids. Small groups are counted exactly by the sketch's
+    sparse form; large ones have a standard error below 1%. A group without
+    journal ids gives 0.
     """
-    return gl.groupBy(*UNIT_YEAR).agg(
-        F.approx_count_distinct("GL_Journal_ID", rsd=relative_sd).alias("Approx_Journals"))
+    sketch = F.hll_sketch_agg("GL_Journal_ID", F.lit(sketch_bits))
+    return gl.groupBy(*UNIT_YEAR).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("Approx_Journals"))

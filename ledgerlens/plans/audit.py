@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.combined import ledger_sums
-from ledgerlens.operators.journals import unbalanced_lines
-from ledgerlens.operators.reconcile import balance_sums, completeness, completeness_from_sums
+from ledgerlens.operators.journals import JOURNAL, unbalanced_lines
+from ledgerlens.operators.reconcile import REPORT_KEY, balance_sums, completeness, completeness_from_sums
 from ledgerlens.sources.readers import read_gl, read_tb
 from ledgerlens.sources.sinks import refuse_overlap, write_report
 
@@ -47,6 +47,9 @@ SINGLE_FILE = AuditOptions(tolerance="0.00001", scope="tb", missing="zero_in_dif
 CONCURRENT = AuditOptions(rounding="half_even", missing="null")
 
 
+SORT_KEYS = {UNBALANCED: [JOURNAL, "GL_Line_Number"], COMPLETENESS: REPORT_KEY}
+
+
 def report_paths(output: str) -> dict[str, str]:
     base = output.rstrip("/")
     return {UNBALANCED: f"{base}/{UNBALANCED}.parquet", COMPLETENESS: f"{base}/{COMPLETENESS}.parquet"}
@@ -97,14 +100,14 @@ def written_row_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _write_together(builders: dict[str, Callable[[], DataFrame]], paths: dict[str, str],
-                    single_file: bool) -> None:
+                    keys: dict[str, list[str] | None]) -> None:
     """Build and write every report in its own thread; the Spark jobs of
     both reports share the cluster at the same time."""
     errors: list[BaseException] = []
 
     def run(name: str) -> None:
         try:
-            write_report(builders[name](), paths[name], single_file)
+            write_report(builders[name](), paths[name], keys[name])
         except BaseException as exc:
             errors.append(exc)
 
@@ -126,14 +129,15 @@ def run_audit(spark: SparkSession, gl_path: str, tb_path: str, output: str,
     is refused. Because each report is replaced as a whole by its own write,
     a rerun after a stop leaves both reports complete.
     """
-    refuse_overlap(output, [gl_path, tb_path])
+    refuse_overlap(spark, output, [gl_path, tb_path])
     gl = read_gl(spark, gl_path)
     tb = read_tb(spark, tb_path)
     builders = report_builders(gl, tb, options)
     paths = report_paths(output)
+    keys = {name: SORT_KEYS[name] if options.single_file else None for name in builders}
     if options.concurrent:
-        _write_together(builders, paths, options.single_file)
+        _write_together(builders, paths, keys)
     else:
         for name in (UNBALANCED, COMPLETENESS):
-            write_report(builders[name](), paths[name], options.single_file)
+            write_report(builders[name](), paths[name], keys[name])
     return written_row_counts(spark, output)

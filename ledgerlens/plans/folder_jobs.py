@@ -99,6 +99,11 @@ def completeness_tb_keys(spark: SparkSession, folder: str) -> DataFrame:
                                   missing="nan_to_zero")
 
 
+def completeness_tb_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trial-balance rows of every account with a completeness difference."""
+    return reconcile.completeness_rows(_gl(spark, folder), _tb(spark, folder))
+
+
 def completeness_by_unit_year(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness summarised per business unit and fiscal year."""
     return summaries.completeness_by_unit_year(_gl(spark, folder), _tb(spark, folder))

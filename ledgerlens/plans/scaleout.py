@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.scale import file_summary, write_scaled_gl, write_scaled_tb
 from ledgerlens.plans.audit import DEFAULT, AuditOptions, run_audit
+from ledgerlens.sources.contracts import GL_SCHEMA, TB_SCHEMA
 from ledgerlens.sources.readers import read_gl, read_tb
 from ledgerlens.sources.sinks import refuse_overlap
 
@@ -18,17 +19,17 @@ def scaled_paths(output: str) -> dict[str, str]:
 def scale_gl(spark: SparkSession, seed_path: str, n: int, output: str, chunks: int = 10) -> DataFrame:
     """Write ``n`` stacks of a validated GL seed to ``output`` and return the
     written dataset, read back."""
-    refuse_overlap(output, [seed_path])
+    refuse_overlap(spark, output, [seed_path])
     write_scaled_gl(read_gl(spark, seed_path), n, output, chunks)
-    return read_gl(spark, output)
+    return spark.read.schema(GL_SCHEMA).parquet(output)
 
 
 def scale_tb(spark: SparkSession, seed_path: str, n: int, output: str, chunks: int = 10) -> DataFrame:
     """Write ``n`` stacks of a validated TB seed to ``output`` and return the
     written dataset, read back."""
-    refuse_overlap(output, [seed_path])
+    refuse_overlap(spark, output, [seed_path])
     write_scaled_tb(read_tb(spark, seed_path), n, output, chunks)
-    return read_tb(spark, output)
+    return spark.read.schema(TB_SCHEMA).parquet(output)
 
 
 def scale_ledger(spark: SparkSession, gl_seed_path: str, tb_seed_path: str, n: int,
@@ -40,14 +41,14 @@ def scale_ledger(spark: SparkSession, gl_seed_path: str, tb_seed_path: str, n: i
     whole, so a rerun after a stop yields the same files) and returns one
     row per written file.
     """
-    refuse_overlap(output, [gl_seed_path, tb_seed_path])
+    refuse_overlap(spark, output, [gl_seed_path, tb_seed_path])
     gl_seed = read_gl(spark, gl_seed_path)
     tb_seed = read_tb(spark, tb_seed_path)
     paths = scaled_paths(output)
     write_scaled_tb(tb_seed, n, paths["tb"], chunks)
     write_scaled_gl(gl_seed, n, paths["gl"], chunks)
-    return (file_summary(read_gl(spark, paths["gl"]), "gl", "GL_Fiscal_Year", chunks)
-            .unionByName(file_summary(read_tb(spark, paths["tb"]), "tb", "TB_Fiscal_Year", chunks)))
+    return (file_summary(spark.read.schema(GL_SCHEMA).parquet(paths["gl"]), "gl", "GL_Fiscal_Year", chunks)
+            .unionByName(file_summary(spark.read.schema(TB_SCHEMA).parquet(paths["tb"]), "tb", "TB_Fiscal_Year", chunks)))
 
 
 def scaled_ledger_audit(spark: SparkSession, gl_seed_path: str, tb_seed_path: str, n: int,

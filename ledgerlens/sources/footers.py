@@ -1,89 +1,78 @@
 """Per-file Parquet schemas, read where the files are.
 
-A dataset's contract holds for every file, so every footer is read. Small
-datasets are read from the driver with a few threads. For many files the
-footers are read inside Spark tasks with Arrow, each task reducing a file's
-schema to a signature; only the distinct signatures, with a count and an
-example file each, come back to the driver.
+A dataset's contract holds for every file, so every footer is read, in one
+Spark job whatever their number. Each task reduces a file's schema to a
+signature; only the distinct signatures, with a count and an example file
+each, come back to the driver.
+
+Workers open the files with Arrow: they need pyarrow and access to the store
+by its own credentials (local folders, HDFS, S3, GCS). They don't need this
+package.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.contracts import columns_of
-
-# Up to this many files the driver reads the footers itself.
-DRIVER_FOOTER_LIMIT = 512
-_FOOTER_THREADS = 16
 # Unit and record separators join column names and types into a signature.
 _FIELD_SEP, _PAIR_SEP = "\x1f", "\x1e"
+_FILES_PER_TASK = 16
+
+
+def _signature_reader():
+    """A self-contained ``mapInArrow`` body: file paths in, schema signatures out."""
+
+    def read(batches):
+        import json
+
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        plain = {"DOUBLE": "double", "FLOAT": "float", "INT64": "bigint", "INT32": "int", "BOOLEAN": "boolean",
+                 "BYTE_ARRAY": "binary", "FIXED_LEN_BYTE_ARRAY": "binary", "INT96": "timestamp"}
+
+        def type_name(column) -> str:
+            """A Parquet column's type under the name Spark gives it."""
+            logical = json.loads(column.logical_type.to_json())
+            kind = logical.get("Type", "None")
+            if "." in column.path:
+                return "nested"
+            if kind in ("String", "Enum", "JSON"):
+                return "string"
+            if kind == "Decimal":
+                return f"decimal({logical['precision']},{logical['scale']})"
+            if kind == "Timestamp":
+                return "timestamp" if logical["isAdjustedToUTC"] else "timestamp_ntz"
+            if kind == "Int" and logical["isSigned"] and logical["bitWidth"] < 32:
+                return {8: "tinyint", 16: "smallint"}[logical["bitWidth"]]
+            return "date" if kind == "Date" else plain[column.physical_type]
+
+        for batch in batches:
+            paths, signatures = batch.column(0).to_pylist(), []
+            for path in paths:
+                fs, inner = pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1).replace("s3n://", "s3://", 1))
+                with fs.open_input_file(inner) as file:
+                    schema = pq.ParquetFile(file).schema
+                columns = {c.path.split(".")[0]: type_name(c) for c in map(schema.column, range(len(schema)))}
+                signatures.append("\x1f".join(f"{n}\x1e{t}" for n, t in columns.items()))
+            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(signatures, pa.string())],
+                                             names=["path", "signature"])
+
+    return read
 
 
-def _arrow_type_name(t) -> str:
-    """An Arrow type under the name Spark gives the same Parquet column."""
-    import pyarrow.types as pt
-
-    if pt.is_string(t) or pt.is_large_string(t):
-        return "string"
-    if pt.is_decimal(t):
-        return f"decimal({t.precision},{t.scale})"
-    if pt.is_timestamp(t):
-        return "timestamp" if t.tz else "timestamp_ntz"
-    simple = {"double": "double", "float": "float", "int64": "bigint", "int32": "int",
-              "int16": "smallint", "int8": "tinyint", "bool": "boolean", "date32[day]": "date",
-              "binary": "binary", "large_binary": "binary"}
-    return simple.get(str(t), str(t))
-
-
-def _signature(columns: list[tuple[str, str]]) -> str:
-    return _FIELD_SEP.join(f"{n}{_PAIR_SEP}{t}" for n, t in columns)
+def _columns(signature: str) -> list[tuple[str, str]]:
+    return [tuple(pair.split(_PAIR_SEP, 1)) for pair in signature.split(_FIELD_SEP)] if signature else []
 
 
-def _columns(signature: str) -> list[tuple[str, str]]:
-    if not signature:
-        return []
-    return [tuple(pair.split(_PAIR_SEP, 1)) for pair in signature.split(_FIELD_SEP)]
-
-
-def _read_signatures(batches):
-    """``mapInArrow`` body: file paths in, schema signatures out."""
-    import pyarrow as pa
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    for batch in batches:
-        paths = batch.column(0).to_pylist()
-        signatures = []
-        for path in paths:
-            uri = path.replace("s3a://", "s3://", 1).replace("s3n://", "s3://", 1)
-            fs, inner = pafs.FileSystem.from_uri(uri)
-            schema = pq.read_schema(inner, filesystem=fs)
-            signatures.append(_signature([(f.name, _arrow_type_name(f.type)) for f in schema]))
-        yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(signatures, pa.string())],
-                                         names=["path", "signature"])
-
-
-def distinct_file_schemas(spark: SparkSession, path: str,
-                          driver_limit: int = DRIVER_FOOTER_LIMIT) -> list[tuple[list[tuple[str, str]], str, int]]:
+def distinct_file_schemas(spark: SparkSession, path: str) -> list[tuple[list[tuple[str, str]], str, int]]:
     """Each distinct schema among the files of ``path`` as (columns, an
     example file, number of files), columns as (name, type name) pairs."""
     files = sorted(spark.read.parquet(path).inputFiles())
-    if len(files) <= driver_limit:
-        with ThreadPoolExecutor(max_workers=max(1, min(_FOOTER_THREADS, len(files)))) as pool:
-            schemas = list(pool.map(lambda f: columns_of(spark.read.parquet(f).schema), files))
-        seen: dict[str, list] = {}
-        for f, cols in zip(files, schemas):
-            entry = seen.setdefault(_signature(cols), [cols, f, 0])
-            entry[2] += 1
-        return [tuple(v) for v in seen.values()]
-    n_tasks = max(1, min(len(files) // 64, spark.sparkContext.defaultParallelism * 4))
-    listed = spark.createDataFrame([(f,) for f in files], "path string").repartition(n_tasks)
-    signatures = listed.mapInArrow(_read_signatures, "path string, signature string")
-    rows = (signatures.groupBy("signature")
-            .agg(F.min("path").alias("example"), F.count(F.lit(1)).alias("files"))
-            .collect())
+    tasks = max(1, min(len(files) // _FILES_PER_TASK, spark.sparkContext.defaultParallelism * 4))
+    listed = spark.createDataFrame([(f,) for f in files], "path string").coalesce(tasks)
+    rows = (listed.mapInArrow(_signature_reader(), "path string, signature string").groupBy("signature")
+            .agg(F.min("path").alias("example"), F.count(F.lit(1)).alias("files")).collect())
     return [(_columns(r["signature"]), r["example"], r["files"]) for r in rows]

@@ -3,39 +3,55 @@
 from __future__ import annotations
 
 import os
-from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _normalized(path: str) -> str:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return "file://" + os.path.abspath(parsed.path if parsed.scheme else path).rstrip("/")
-    return path.rstrip("/")
+def _resolved(spark: SparkSession, path: str) -> list[str]:
+    """Absolute locations that a path or glob names, through the session's own file systems.
+
+    Default schemes, globs, mounts and links are resolved; a path that does
+    not exist yet is resolved from its nearest existing parent on.
+    """
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    start = jvm_path(path)
+    fs = start.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in fs.globStatus(start) or []] or [fs.makeQualified(start)]
+    places = []
+    for place in found:
+        rest: list[str] = []
+        while not fs.exists(place) and place.getParent() is not None:
+            rest.insert(0, place.getName())
+            place = place.getParent()
+        uri = fs.resolvePath(place).toUri()
+        folder = uri.getPath()
+        if uri.getScheme() == "file":
+            folder = os.path.realpath(folder)
+        places.append("/".join([f"{uri.getScheme()}://{uri.getAuthority() or ''}{folder.rstrip('/')}", *rest]))
+    return places
 
 
-def refuse_overlap(output: str, inputs: list[str]) -> None:
+def refuse_overlap(spark: SparkSession, output: str, inputs: list[str]) -> None:
     """Fail when the output folder is an input, contains one or lies inside
     one, so an overwrite can never destroy the data it reads and reports
     never become part of an input dataset."""
-    out = _normalized(output)
-    for path in inputs:
-        src = _normalized(path.split("*")[0])
-        if src == out or src.startswith(out + "/"):
-            raise ValueError(f"output folder {output!r} contains the input {path!r}")
-        if out.startswith(src + "/"):
-            raise ValueError(f"output folder {output!r} lies inside the input {path!r}")
+    for out in _resolved(spark, output):
+        for path in inputs:
+            for source in _resolved(spark, path):
+                if f"{source}/".startswith(f"{out}/"):
+                    raise ValueError(f"output folder {output!r} contains the input {path!r}")
+                if out.startswith(f"{source}/"):
+                    raise ValueError(f"output folder {output!r} lies inside the input {path!r}")
 
 
-def write_report(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_report(df: DataFrame, path: str, single_file_keys: list[str] | None = None) -> None:
     """Write a report as Parquet, replacing an earlier copy at ``path`` only.
 
-    ``single_file`` collapses the (already sorted) report into one task
-    without another shuffle; the sort order is kept because partitions are
-    concatenated in order.
+    With ``single_file_keys`` the report becomes one file, sorted by these
+    columns after all rows have met in one task: merging sorted partitions
+    would not keep their order.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1).sortWithinPartitions(*single_file_keys) if single_file_keys else df
     out.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
 
 

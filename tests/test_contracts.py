@@ -69,14 +69,19 @@ def test_schema_report_of_the_ledger_folder(spark, small_folder):
     assert sorted(r["Problem"] for r in rows) == ["extra"] + ["position"] * 6
 
 
-def test_footers_read_in_tasks_agree_with_the_driver(spark, small_folder, out_dir):
-    from ledgerlens.sources.footers import distinct_file_schemas
-
-    gl = read_gl(spark, f"{small_folder}/gl_lines.parquet")
-    gl.repartition(6).write.parquet(os.path.join(out_dir, "a"))
-    gl.limit(5).drop("GL_Effective_Date").write.parquet(os.path.join(out_dir, "b"))
-    pattern = os.path.join(out_dir, "*")
-    on_driver = distinct_file_schemas(spark, pattern)
-    in_tasks = distinct_file_schemas(spark, pattern, driver_limit=0)
-    assert sorted((c, n) for c, _, n in on_driver) == sorted((c, n) for c, _, n in in_tasks)
-    assert len(in_tasks) == 2
+def test_same_verdict_for_few_and_many_files(spark, small_folder, out_dir):
+    """Dictionary-encoded strings pass, a missing column is named, whatever the number of files."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{small_folder}/tb_balances.parquet").slice(0, 5)
+    coded = pa.table([c.dictionary_encode() if pa.types.is_string(c.type) else c for c in table.columns], table.column_names)
+    for n in (1, 600):
+        folder = os.path.join(out_dir, str(n))
+        os.makedirs(folder)
+        for i in range(n):
+            pq.write_table(coded, f"{folder}/{i:04}.parquet")
+        assert read_tb(spark, folder).count() == 5 * n
+        pq.write_table(coded.drop_columns(["TB_Fiscal_Year"]), f"{folder}/x.parquet")
+        with pytest.raises(SchemaMismatch, match="'TB_Fiscal_Year' missing"):
+            read_tb(spark, folder)
