@@ -79,21 +79,42 @@ def passage_bounds(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return text, np.maximum(end - PASSAGE, first[text]), end
 
 
-def _vectors(words: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray, space: Space,
-             least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Passages with at least ``least`` of their length on the items' words, and their unit vectors on these words."""
+def _weights(words: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray, space: Space,
+             least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Passages with at least ``least`` of their length on the items' words, and their unit vectors on these words.
+
+    Returns the passages' numbers, and row, column and value of each entry, in the order of rows.
+    """
     column = space.column[_slots(words, _SLOT_BITS)]
-    sums = lambda x: np.concatenate([[0.0], np.cumsum(x)])
-    whole, known = sums(weights ** 2), sums(np.where(column >= 0, weights ** 2, 0))
+    squares = weights * weights
+    whole, known = (np.concatenate([[0.0], np.cumsum(x, dtype=np.float64)]) for x in (squares, squares * (column >= 0)))
     length = np.sqrt(np.maximum(whole[ends] - whole[starts], 1e-12))
-    kept = np.flatnonzero(known[ends] - known[starts] >= (least * length) ** 2)
-    vectors = np.zeros((len(kept), len(space.directions)), np.float32)
+    kept = np.flatnonzero(known[ends] - known[starts] >= np.maximum((least * length) ** 2, 1e-9))
     sizes = (ends - starts)[kept]
     place = np.repeat(starts[kept], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     row, col = np.repeat(np.arange(len(kept)), sizes), column[place]
-    inside = col >= 0
-    np.add.at(vectors, (row[inside], col[inside]), (weights[place] / length[kept][row])[inside])
-    return kept, vectors
+    inside = np.flatnonzero(col >= 0)
+    row = row[inside]
+    return kept, row, col[inside], (weights[place[inside]] / length[kept][row]).astype(np.float32)
+
+
+def _project(row: np.ndarray, col: np.ndarray, value: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Places of passages in the latent space. Each passage has an entry."""
+    if not len(row):
+        return np.zeros((0, directions.shape[1]), np.float32)
+    return np.add.reduceat(directions[col] * value[:, None], np.flatnonzero(np.diff(row, prepend=-1)), axis=0)
+
+
+def _product(row: np.ndarray, col: np.ndarray, value: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """A'AQ for the passages A, given by their entries, and directions Q."""
+    out = np.zeros_like(directions)
+    places = _project(row, col, value, directions)
+    order = np.argsort(col, kind="stable")
+    for part in np.array_split(order, len(order) // 50_000 + 1):
+        if len(part):
+            first = np.flatnonzero(np.diff(col[part], prepend=-1))
+            out[col[part][first]] += np.add.reduceat(places[row[part]] * value[part, None], first, axis=0)
+    return out
 
 
 def _fit_spaces(sample: DataFrame, blocks: list[tuple[np.ndarray, list[np.ndarray]]], idf: np.ndarray) -> list[Space]:
@@ -106,10 +127,10 @@ def _fit_spaces(sample: DataFrame, blocks: list[tuple[np.ndarray, list[np.ndarra
         start = random.standard_normal((len(slots), min(RANK, len(slots))))
         spaces.append(Space(ids, items, column, np.linalg.qr(start)[0].astype(np.float32)))
 
-    def own(space: Space) -> np.ndarray:
+    def own(space: Space) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = np.concatenate(space.items)
         ends = np.cumsum([len(w) for w in space.items])
-        return _vectors(words, idf[_slots(words, _COUNT_BITS)], np.concatenate([[0], ends[:-1]]), ends, space, 0.0)[1]
+        return _weights(words, idf[_slots(words, _COUNT_BITS)], np.concatenate([[0], ends[:-1]]), ends, space, 0.0)[1:]
 
     def products() -> list[np.ndarray]:
         """A'AQ of each space, with A the passages of the sample and the items."""
@@ -124,11 +145,10 @@ def _fit_spaces(sample: DataFrame, blocks: list[tuple[np.ndarray, list[np.ndarra
                     words = hash_words(data, starts)
                     _, begin, end = passage_bounds(first)
                     for s, z in zip(spaces, total):
-                        a = _vectors(words, idf[_slots(words, _COUNT_BITS)], begin, end, s, 0.3)[1]
-                        z += a.T @ (a @ s.directions)
+                        z += _product(*_weights(words, idf[_slots(words, _COUNT_BITS)], begin, end, s, 0.3)[1:], s.directions)
             yield pa.record_batch([pa.array(range(len(total)), pa.int32()), pa.array([z.tobytes() for z in total])], ["space", "z"])
 
-        out = [len(s.items) * (a.T @ (a @ s.directions)) for s in spaces for a in [own(s)]]
+        out = [len(s.items) * _product(*own(s), s.directions) for s in spaces]
         for row in sample.coalesce(8).mapInArrow(multiply, "space int, z binary").toLocalIterator():
             out[row.space] += np.frombuffer(row.z, np.float32).reshape(out[row.space].shape)
         return out
@@ -137,7 +157,7 @@ def _fit_spaces(sample: DataFrame, blocks: list[tuple[np.ndarray, list[np.ndarra
         for space, z in zip(spaces, products()):
             space.directions = np.linalg.qr(z)[0].astype(np.float32)
     for space in spaces:
-        places = own(space) @ space.directions
+        places = _project(*own(space), space.directions)
         space.places = places / np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
     return spaces
 
@@ -212,8 +232,8 @@ def _search(docs: DataFrame, sample: DataFrame, blocks: list, idf: np.ndarray, s
                 text, begin, end = passage_bounds(first)
                 weights = idf[_slots(words, _COUNT_BITS)]
                 for space in spaces:
-                    kept, vectors = _vectors(words, weights, begin, end, space, least_cosine)
-                    cosines = (vectors @ space.directions) @ space.places.T
+                    kept, *entries = _weights(words, weights, begin, end, space, least_cosine)
+                    cosines = _project(*entries, space.directions) @ space.places.T
                     for p, i in zip(*np.nonzero(cosines >= least_cosine)):
                         doc, item = text[kept[p]], space.items[i]
                         middle, reach = (begin[kept[p]] + end[kept[p]]) // 2, len(item) // 2 + STRIDE
