@@ -29,7 +29,7 @@ END_ID = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1_000
 #: Words whose ids a Python worker remembers before it starts anew.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 400_000
 _SLICE_BYTES = 4 << 20
 #: A space before a printable Latin character. Byte-level vocabularies always start a new token there.
 _CUT = " ([!-~¡-ɏ])"
