@@ -11,7 +11,9 @@ before each file.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,18 +30,25 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1_000
-#: Words whose ids a Python worker remembers before it starts anew.
-_REMEMBERED = 400_000
+#: Pieces whose ids a Python worker remembers; the least recently seen go first.
+_REMEMBERED = 500_000
 _SLICE_BYTES = 4 << 20
-#: A space before a printable Latin character. Byte-level vocabularies always start a new token there.
-_CUT = " ([!-~¡-ɏ])"
+_LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Where byte-level vocabularies always start a new token: between a Latin letter and the mark or line end after it,
+#: and before a space that a printable Latin character follows.
+_CUT = f"([{_LETTER}])([.,;:!?\\n])|( [!-~¡-ɏ])"
+_WORD = re.compile(f" ?[{_LETTER}]+")
+#: Byte-level vocabularies write these bytes as themselves and all others, in order, as the characters from U+0100 on.
+_PLAIN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_AS_CHARACTER = {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in _PLAIN)}
 
 
 class WordEncoder:
-    """Encodes whole texts with a byte-level tokenizer, each distinct word once.
+    """Encodes whole texts with a byte-level tokenizer, each frequent piece once.
 
     The tokenizer never joins characters across a cut (see ``_CUT``), so the
-    ids of a text are those of its pieces in a row.
+    ids of a text are those of its pieces in a row. A piece that is one word
+    goes straight to the tokenizer's model.
     """
 
     def __init__(self, path: str) -> None:
@@ -47,60 +56,30 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.starts = np.zeros(1 << 20, np.int32), np.zeros(1 << 20, np.int64)
-
-    def _remember(self, pieces: list[str], ids: np.ndarray, starts: np.ndarray) -> None:
-        count, used = len(self.known), int(self.starts[len(self.known)])
-        while used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while count + len(pieces) >= len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        self.known.update(zip(pieces, range(count, count + len(pieces))))
-        self.ids[used:used + len(ids)] = ids
-        self.starts[count:count + len(pieces)] = starts + used
-        self.starts[count + len(pieces)] = used + len(ids)
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, plain words many at a time."""
-        encode = lambda texts: self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        plain = [p for p in pieces if p[0] == " " and " " not in p[1:]]
-        if plain:
-            ids = np.concatenate([np.array(e.ids, np.int32) for e in
-                                  encode(["".join(plain[i:i + 50]) for i in range(0, len(plain), 50)])])
-            self._remember(plain, ids, np.flatnonzero(self.spaced[ids]))
-        other = [p for p in pieces if p[0] != " " or " " in p[1:]]
-        if other:
-            found = [np.array(e.ids, np.int32) for e in encode(other)]
-            sizes = np.array([len(f) for f in found])
-            self._remember(other, np.concatenate(found), np.cumsum(sizes) - sizes)
+        self.model = self.tokenizer.model
+        self.piece_ids = lru_cache(_REMEMBERED)(self._piece_ids)
+
+    def _piece_ids(self, piece: str) -> bytes:
+        """The ids of a piece as 32-bit integers."""
+        if _WORD.fullmatch(piece):
+            characters = piece.encode().decode("latin-1").translate(_AS_CHARACTER)
+            return array("i", [token.id for token in self.model.tokenize(characters)]).tobytes()
+        return array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text."""
         if pc.any(pc.match_substring(texts, "\0")).as_py():
             found = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
             return np.array([i for ids in found for i in ids], np.int32), np.array([len(f) for f in found], np.int64)
-        parts = pc.split_pattern(pc.replace_substring_regex(texts, _CUT, "\0 \\1"), "\0")
+        parts = pc.split_pattern(pc.replace_substring_regex(texts, _CUT, "\\1\0\\2\\3"), "\0")
         coded = parts.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.known) + len(words) > _REMEMBERED:
-            self.forget()
-        new = [w for w in words if w and w not in self.known]
-        if new:
-            self._learn(new)
-        if "" not in self.known:
-            self._remember([""], np.zeros(0, np.int32), np.zeros(1, np.int64))
-        places = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
-        starts = self.starts[places]
-        sizes = self.starts[places + 1] - starts
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        found = [self.piece_ids(piece) for piece in coded.dictionary.to_pylist()]
+        known = np.frombuffer(b"".join(found), np.int32)
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        places = coded.indices.to_numpy()
+        sizes, ends = lengths[places], np.cumsum(lengths[places])
+        starts = (np.cumsum(lengths) - lengths)[places]
+        ids = known[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
         pieces = np.cumsum(pc.list_value_length(parts).to_numpy())
         return ids, np.diff(np.concatenate([[0], ends])[np.concatenate([[0], pieces])])
 
