@@ -1,8 +1,8 @@
 """Jobs over a ledger folder.
 
 A ledger folder holds the audit's tables as Parquet datasets named
-``gl_lines``, ``tb_balances``, ``gl_extract``, ``gl_seed`` and ``tb_seed``
-(each ``<name>.parquet``, a file or a folder of files). Every function here
+``gl_lines``, ``tb_balances``, ``gl_extract``, ``gl_seed``, ``tb_seed`` and
+``fiscal_calendar`` (each ``<name>.parquet``, a file or a folder of files). Every function here
 takes a session and such a folder and returns a DataFrame; jobs that write
 place their output in a new folder below the session's shared checkpoint
 folder and return what they read back.
@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import duplicates, journals, layout, reconcile, summaries
-from ledgerlens.plans import audit, scaleout
+from ledgerlens.operators import controls, duplicates, journals, layout, reconcile, summaries
+from ledgerlens.plans import audit, prepare, scaleout
 from ledgerlens.session import scratch_folder
 from ledgerlens.sources.contracts import GL_SCHEMA, TB_SCHEMA
 from ledgerlens.sources.readers import (
@@ -141,6 +141,21 @@ def duplicate_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.duplicate_lines(_gl(spark, folder))
 
 
+def late_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Journals with lines dated after the end of their fiscal year."""
+    return controls.late_postings(_gl(spark, folder), spark.read.parquet(table_path(folder, "fiscal_calendar")))
+
+
+def opening_balance_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening balances against the ending balances of the year before."""
+    return controls.opening_balance_check(_tb(spark, folder))
+
+
+def duplicate_journals(spark: SparkSession, folder: str) -> DataFrame:
+    """Journals with the same accounts and amounts as another one."""
+    return controls.duplicate_journals(_gl(spark, folder))
+
+
 # -- sources -----------------------------------------------------------------
 
 def read_gl_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,6 +208,12 @@ def audit_run_concurrent(spark: SparkSession, folder: str) -> DataFrame:
                            scratch_folder(spark, "audit-concurrent"), audit.CONCURRENT)
 
 
+def prepare_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger and the extract as one ledger fit for audit."""
+    return prepare.prepare_ledger(spark, table_path(folder, "gl_lines"), table_path(folder, "gl_extract"),
+                                  scratch_folder(spark, "prepared"))
+
+
 def cluster_gl_by_journal(spark: SparkSession, folder: str,
                           target_bytes: int = layout.DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
     """The ledger rewritten so each journal's lines share one file."""
