@@ -13,7 +13,8 @@ none of which can lose a link:
 Sets that meet on a shingle are first compared with one of them, the hub. A
 large group of near copies is thereby linked without listing all its pairs.
 Only sets that are then still in different components are paired, filtered by
-length, position and suffix, and verified once per pair.
+length, position, suffix and a bitmap of their shingles, and verified once per
+pair.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from ledgerlens.session import checkpoint_root
 
 #: Classes of shingles, by hash, whose counts bound the overlap of two sets.
 _CLASSES = 16
+#: Bits that tell whether a set has an odd number of shingles in each of as many classes. Sets differ in at least as
+#: many shingles as their bits differ.
+_BITS = 256
 
 
 def _lists(sets: list[np.ndarray]) -> pa.Array:
@@ -57,18 +61,29 @@ def _shingles(docs: DataFrame, words: int, share: float) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, size, shingles, classes, key): all shingles, their number in each class, and a digest of the set."""
+    """(doc_id, size, shingles, classes, bits, key): all shingles, their number in each class, odd classes, and a digest."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"], words))
             classes = [np.bincount((s & np.uint64(_CLASSES - 1)).astype(np.int64), minlength=_CLASSES).tolist() for s in sets]
             yield pa.record_batch([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), _lists(sets),
-                                   pa.array(classes, pa.list_(pa.int32())),
+                                   pa.array(classes, pa.list_(pa.int32())), _lists([_odd_classes(s) for s in sets]),
                                    pa.array([hashlib.sha256(s.tobytes()).digest() for s in sets], pa.binary())],
-                                  ["doc_id", "size", "shingles", "classes", "key"])
+                                  ["doc_id", "size", "shingles", "classes", "bits", "key"])
 
-    return docs.mapInArrow(extract, "doc_id long, size long, shingles array<long>, classes array<int>, key binary")
+    return docs.mapInArrow(extract, "doc_id long, size long, shingles array<long>, classes array<int>, bits array<long>, key binary")
+
+
+def _odd_classes(shingles: np.ndarray) -> np.ndarray:
+    counts = np.bincount((shingles >> np.uint64(8) & np.uint64(_BITS - 1)).astype(np.int64), minlength=_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
+
+
+def _close_bits(x: Column, y: Column, total: Column, percent: int) -> Column:
+    """Whether sets with these bits and this total size can link."""
+    differ = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(_BITS // 64)), F.lit(0))
+    return differ * (100 + percent) <= total * (100 - percent)
 
 
 def _least_overlap(size: Column, percent: int) -> Column:
@@ -122,7 +137,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     member = full.select("doc_id", "key").join(groups, "key").select("doc_id", "id").checkpoint()
     copies = measured_join_side(member.where("doc_id <> id").select("doc_id"), [])
     sets = (full.join(copies, "doc_id", "left_anti")
-            .select(F.col("doc_id").alias("id"), "size", "classes", "shingles"))
+            .select(F.col("doc_id").alias("id"), "size", "classes", "bits", "shingles"))
 
     each = sets.select("id", "size", F.explode("shingles").alias("shingle"))
     shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
@@ -151,20 +166,24 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                                             F.max("component").alias("other")).where("one <> other").select("shingle", "least"))
     against = F.col("own") + F.when(F.col("component") != F.col("least.component"), F.col("least.own")).otherwise(0)
     placed = (placed.join(fewest, "shingle").where(against * percent <= (F.col("size") - F.col("own")) * (100 - percent))
-              .drop("least").checkpoint())
-    meeting = placed.groupBy("shingle", "component").agg(F.min("size").alias("least"), F.max("size").alias("most"), F.min("own").alias("own"))
+              .drop("least").join(sets.select("id", "bits"), "id").checkpoint())
+    meeting = placed.groupBy("shingle", "component").agg(F.min("size").alias("least"), F.max("size").alias("most"), F.min("own").alias("own"),
+                                                          F.count(F.lit(1)).alias("sets"), F.first("bits").alias("bits"))
     across = (meeting.alias("l").join(meeting.alias("r"), "shingle").where("l.component < r.component")
               .where(F.col("l.most") * 100 >= F.col("r.least") * percent)
               .where(F.col("r.most") * 100 >= F.col("l.least") * percent)
               .where((F.col("l.own") + F.col("r.own")) * percent <= F.least("l.most", "r.most") * (100 - percent))
+              .where((F.col("l.sets") > 1) | (F.col("r.sets") > 1)
+                     | _close_bits(F.col("l.bits"), F.col("r.bits"), F.col("l.most") + F.col("r.most"), percent))
               .select("shingle", F.col("l.component").alias("one"), F.col("r.component").alias("two")))
-    one = placed.select("shingle", F.col("component").alias("one"), F.struct("id", "size", "own", "place").alias("x"))
-    two = placed.select("shingle", F.col("component").alias("two"), F.struct("id", "size", "own", "place").alias("y"))
+    one = placed.select("shingle", F.col("component").alias("one"), F.struct("id", "size", "own", "place", "bits").alias("x"))
+    two = placed.select("shingle", F.col("component").alias("two"), F.struct("id", "size", "own", "place", "bits").alias("y"))
     overlap = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
     pairs = (across.join(one, ["shingle", "one"]).join(two, ["shingle", "two"])
              .where(F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
              .where((F.col("x.own") + F.col("y.own")) * percent
                     <= F.least(F.col("x.size") - F.col("x.own"), F.col("y.size") - F.col("y.own")) * (100 - percent))
+             .where(_close_bits(F.col("x.bits"), F.col("y.bits"), F.col("x.size") + F.col("y.size"), percent))
              .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
              .agg(F.max(overlap).alias("overlap"), F.first(F.col("x.size") + F.col("y.size")).alias("total"))
              .where(F.col("overlap") * (100 + percent) >= F.col("total") * percent).select("a", "b"))
