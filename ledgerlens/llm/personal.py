@@ -28,8 +28,6 @@ KINDS = {
 #: Words with a digit: what patterns may discover.
 _WORD = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-#: A pattern must introduce one in so many seeds, else chance pairs of words would pass in a large corpus.
-SEEDS_PER_PATTERN = 2_000
 #: Letters that a pattern looks back on.
 _CONTEXT = 80
 
@@ -79,11 +77,13 @@ def _unknown(found: DataFrame) -> DataFrame:
 
 
 def _discover(docs: DataFrame, found: DataFrame, support: int, confidence: float, rounds: int) -> DataFrame:
-    """(doc_id, kind, start, end) of words that confident patterns introduce."""
+    """(doc_id, kind, start, end) of words that confident patterns introduce.
+
+    Unknown words are counted by context and value before they meet the patterns.
+    """
     seeds = found.where("kind <> 'word' AND context <> ''")
-    least = max(support, found.where("kind <> 'word'").count() / SEEDS_PER_PATTERN)
     patterns = (seeds.groupBy("kind", "context").agg(F.count_distinct("value").alias("values"), F.count(F.lit(1)).alias("seeds"))
-                .where(F.col("values") >= least).select("kind", "context", "seeds"))
+                .where(F.col("values") >= support).select("kind", "context", "seeds"))
     contexts = measured_join_side(patterns.select("context").distinct(), ["context"])
     words = F.split(F.lower("text"), r"\s+")
     pairs = F.zip_with(F.slice("words", F.lit(1), F.size("words") - 1), F.slice("words", F.lit(2), F.size("words") - 1),
@@ -91,7 +91,7 @@ def _discover(docs: DataFrame, found: DataFrame, support: int, confidence: float
     uses = (docs.select(words.alias("words")).where("size(words) > 1").select(F.explode(pairs).alias("context"))
             .join(contexts, "context", "left_semi").groupBy("context").agg(F.count(F.lit(1)).alias("uses")))
     scored = patterns.join(uses, "context").withColumn("score", F.col("seeds") / F.col("uses")).checkpoint()
-    unknown = _unknown(found).join(contexts, "context", "left_semi").checkpoint()
+    unknown = _unknown(found).checkpoint()
     edges = (unknown.groupBy("context", "value").agg(F.count(F.lit(1)).alias("times"))
              .join(scored.select("kind", "context"), "context").checkpoint())
     for _ in range(rounds):
@@ -113,8 +113,8 @@ def personal_data(docs: DataFrame, support: int = 3, confidence: float = 0.6, ro
     n_phone (seeds), base_sha256 (digest of the seeds' spans), spans (seeds and
     discoveries as ``kind:start:end``, comma-joined, in characters, end
     exclusive, by start and kind) and n_discovered. Null texts count as empty.
-    A pattern needs ``support`` different seeds, or one in SEEDS_PER_PATTERN of
-    all seeds if that is more, and must introduce an identifier in a share of ``confidence`` of all its uses in the corpus.
+    A pattern needs ``support`` different seeds and must introduce an
+    identifier in a share of ``confidence`` of all its uses in the corpus.
     Ids should be unique; rows without an id come back without spans.
     """
     checkpoint_root(docs.sparkSession)

@@ -63,5 +63,14 @@ def test_patterns_discover_other_forms(spark):
     assert got[91].spans == "" and got[92].spans == ""
 
 
+def test_unrelated_documents_leave_discoveries(spark):
+    """Made-up contacts: many addresses elsewhere don't take a pattern away."""
+    rows = [(i, f"the sea was calm. write me: person{i}@mail.example today") for i in range(8)]
+    rows += [(90, "go on and write me: user77-at-home soon"), *((
+        100 + i, " ".join(f"x{i}.{k}@list.example" for k in range(50))) for i in range(400))]
+    got = {r.doc_id: r for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[100].n_email == 50 and got[90].spans == "email:20:34"
+
+
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
