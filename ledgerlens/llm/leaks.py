@@ -1,11 +1,12 @@
 """Benchmark passages in a corpus, found in a latent space and confirmed word by word.
 
-Texts are read in overlapping passages of words. TF-IDF vectors of passages
-are projected to the leading singular directions of the benchmark and a
-sample of the corpus, found by a distributed randomised decomposition.
-Passages whose cosine with an item is high are candidates; their words are
-compared with the item's by longest common subsequence, and a paraphrase must
-hold the item's answer too.
+Texts and items are read in overlapping passages of words; passages are
+shorter where items are. TF-IDF vectors of passages are projected to the
+leading singular directions of the benchmark and the corpus, found by a
+distributed randomised decomposition. Passages whose cosine with one of an
+item's passages is high are candidates; their words are compared with the
+item's by longest common subsequence, and a paraphrase must hold the item's
+answer too.
 
 A passage is only projected if enough of its weight lies on words of the
 benchmark: the share bounds the cosine, so nothing is lost by leaving out the
@@ -26,12 +27,13 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.words import find_words, hash_words, text_slices
 from ledgerlens.session import checkpoint_root
 
-#: Words of a passage, and from one passage to the next.
-PASSAGE, STRIDE = 32, 16
-#: Items that share a latent space, its dimensions, and spaces that one pass over the corpus searches.
-BLOCK_ITEMS, RANK, BLOCKS_PER_PASS = 256, 256, 16
-#: Documents in the sample that the latent space is fitted on, about. Word counts cover all documents.
-SAMPLE_DOCS = 2_000
+#: Most words of a passage. The next passage starts half a passage later.
+PASSAGE = 32
+#: Items' passages that share a latent space, its dimensions, and spaces that one pass over the corpus searches. With
+#: more dimensions than passages, cosines in the space are those of the whole vectors.
+BLOCK_PASSAGES, RANK, BLOCKS_PER_PASS = 128, 160, 16
+#: Numbers in one matrix of passages.
+_MATRIX = 1 << 24
 #: Last words of an item that count as its answer.
 ANSWER_WORDS = 5
 _COUNT_BITS, _SLOT_BITS = 16, 20
@@ -43,10 +45,16 @@ def _slots(words: np.ndarray, bits: int) -> np.ndarray:
 
 @dataclass
 class Space:
-    """Latent space of some items: dense numbers of their words, directions, and the items' places in it."""
+    """Latent space of some items: dense numbers of their words, directions, and the places of the items' passages in it.
 
-    ids: np.ndarray
+    ``first`` is the number of each item's first passage; ``width`` is the length of passages to compare.
+    """
+
+    width: int
+    ids: list[int]
     items: list[np.ndarray]
+    first: np.ndarray
+    passages: list[np.ndarray]
     column: np.ndarray
     directions: np.ndarray
     places: np.ndarray | None = None
@@ -69,50 +77,69 @@ def word_counts(docs: DataFrame) -> np.ndarray:
     return out
 
 
-def passage_bounds(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def passage_width(size: int) -> int:
+    """Words of the passages in which to look for an item of ``size`` words; a short item fills most of one."""
+    return PASSAGE if 2 * size >= PASSAGE else 1 << (size.bit_length() - 1)
+
+
+def passage_bounds(first: np.ndarray, width: int = PASSAGE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, first word and end of every passage. The last passage of a text ends with it."""
-    sizes = np.diff(first)
-    each = np.where(sizes > 0, np.maximum(0, -(-(sizes - PASSAGE) // STRIDE)) + 1, 0)
+    sizes, stride = np.diff(first), max(1, width // 2)
+    each = np.where(sizes > 0, np.maximum(0, -(-(sizes - width) // stride)) + 1, 0)
     text = np.repeat(np.arange(len(sizes)), each)
     number = np.arange(len(text)) - np.repeat(np.cumsum(each) - each, each)
-    end = np.minimum(first[text] + number * STRIDE + PASSAGE, first[text + 1])
-    return text, np.maximum(end - PASSAGE, first[text]), end
+    end = np.minimum(first[text] + number * stride + width, first[text + 1])
+    return text, np.maximum(end - width, first[text]), end
 
 
 def _vectors(words: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray, space: Space,
-             least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Passages with at least ``least`` of their length on the items' words, and their unit vectors on these words."""
+             least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In parts: passages with at least ``least`` of their length on the items' words, and their unit vectors on these words."""
     column = space.column[_slots(words, _SLOT_BITS)]
     sums = lambda x: np.concatenate([[0.0], np.cumsum(x)])
     whole, known = sums(weights ** 2), sums(np.where(column >= 0, weights ** 2, 0))
     length = np.sqrt(np.maximum(whole[ends] - whole[starts], 1e-12))
-    kept = np.flatnonzero(known[ends] - known[starts] >= (least * length) ** 2)
-    vectors = np.zeros((len(kept), len(space.directions)), np.float32)
-    sizes = (ends - starts)[kept]
-    place = np.repeat(starts[kept], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    row, col = np.repeat(np.arange(len(kept)), sizes), column[place]
-    inside = col >= 0
-    np.add.at(vectors, (row[inside], col[inside]), (weights[place] / length[kept][row])[inside])
-    return kept, vectors
-
-
-def _fit_spaces(sample: DataFrame, blocks: list[tuple[np.ndarray, list[np.ndarray]]], idf: np.ndarray) -> list[Space]:
-    """Leading right singular vectors of each block's passages, by subspace iteration from a random start."""
-    spark, random, spaces = sample.sparkSession, np.random.default_rng(0), []
-    for ids, items in blocks:
-        slots = np.unique(np.concatenate([_slots(w, _SLOT_BITS) for w in items]))
-        column = np.full(1 << _SLOT_BITS, -1, np.int32)
-        column[slots] = np.arange(len(slots))
-        start = random.standard_normal((len(slots), min(RANK, len(slots))))
-        spaces.append(Space(ids, items, column, np.linalg.qr(start)[0].astype(np.float32)))
+    enough = np.flatnonzero(known[ends] - known[starts] >= (least * length) ** 2)
+    step = max(1, _MATRIX // len(space.directions))
+    for at in range(0, len(enough), step):
+        kept = enough[at:at + step]
+        vectors = np.zeros((len(kept), len(space.directions)), np.float32)
+        sizes = (ends - starts)[kept]
+        place = np.repeat(starts[kept], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        row, col = np.repeat(np.arange(len(kept)), sizes), column[place]
+        inside = col >= 0
+        np.add.at(vectors, (row[inside], col[inside]), (weights[place] / length[kept][row])[inside])
+        yield kept, vectors
+
+
+def _start_space(width: int, block: list[tuple[int, np.ndarray, int, int]], random: np.random.Generator) -> Space:
+    """A space of (item id, item's words, start, end of a passage) with random directions."""
+    passages = [words[a:b] for _, words, a, b in block]
+    first = [k for k in range(len(block)) if not k or block[k][1] is not block[k - 1][1]]
+    slots = np.unique(_slots(np.concatenate(passages), _SLOT_BITS))
+    column = np.full(1 << _SLOT_BITS, -1, np.int32)
+    column[slots] = np.arange(len(slots))
+    start = random.standard_normal((len(slots), min(RANK, len(slots))))
+    return Space(width, [block[k][0] for k in first], [block[k][1] for k in first], np.array(first), passages, column,
+                 np.linalg.qr(start)[0].astype(np.float32))
+
+
+def _fit_spaces(docs: DataFrame, blocks: list[tuple[int, list]], idf: np.ndarray, weight: float) -> list[Space]:
+    """Leading right singular vectors of each block's passages and the corpus, by subspace iteration from a random start.
+
+    ``weight`` is that of the items: with at least the number of passages in the corpus, none is pushed out of the space.
+    """
+    spark, random = docs.sparkSession, np.random.default_rng(0)
+    spaces = [_start_space(width, block, random) for width, block in blocks]
 
     def own(space: Space) -> np.ndarray:
-        words = np.concatenate(space.items)
-        ends = np.cumsum([len(w) for w in space.items])
-        return _vectors(words, idf[_slots(words, _COUNT_BITS)], np.concatenate([[0], ends[:-1]]), ends, space, 0.0)[1]
+        words = np.concatenate(space.passages)
+        ends = np.cumsum([len(w) for w in space.passages])
+        starts = np.concatenate([[0], ends[:-1]])
+        return np.concatenate([v for _, v in _vectors(words, idf[_slots(words, _COUNT_BITS)], starts, ends, space, 0.0)])
 
     def products() -> list[np.ndarray]:
-        """A'AQ of each space, with A the passages of the sample and the items."""
+        """A'AQ of each space, with A the passages of all texts and the items."""
         shared = spark.sparkContext.broadcast((spaces, idf))
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,14 +149,24 @@ def _fit_spaces(sample: DataFrame, blocks: list[tuple[np.ndarray, list[np.ndarra
                 for _, data, offsets in text_slices(batch["text"]):
                     starts, first = find_words(data, offsets)
                     words = hash_words(data, starts)
-                    _, begin, end = passage_bounds(first)
+                    weights = idf[_slots(words, _COUNT_BITS)]
                     for s, z in zip(spaces, total):
-                        a = _vectors(words, idf[_slots(words, _COUNT_BITS)], begin, end, s, 0.3)[1]
-                        z += a.T @ (a @ s.directions)
+                        _, begin, end = passage_bounds(first, s.width)
+                        for _, a in _vectors(words, weights, begin, end, s, 0.3):
+                            z += a.T @ (a @ s.directions)
             yield pa.record_batch([pa.array(range(len(total)), pa.int32()), pa.array([z.tobytes() for z in total])], ["space", "z"])
 
-        out = [len(s.items) * (a.T @ (a @ s.directions)) for s in spaces for a in [own(s)]]
-        for row in sample.coalesce(8).mapInArrow(multiply, "space int, z binary").toLocalIterator():
+        def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total: dict[int, np.ndarray] = {}
+            for part in parts:
+                for space, z in zip(part["space"].to_pylist(), part["z"]):
+                    total[space] = total.get(space, 0) + np.frombuffer(z.as_buffer(), np.float32)
+            yield pa.record_batch([pa.array(total, pa.int32()), pa.array([z.tobytes() for z in total.values()], pa.binary())], ["space", "z"])
+
+        out = [weight * (a.T @ (a @ s.directions)).astype(float) for s in spaces for a in [own(s)]]
+        # Few partial sums, whatever the number of files; each space is added up in one place.
+        sums = docs.select("text").coalesce(2 * spark.sparkContext.defaultParallelism).mapInArrow(multiply, "space int, z binary")
+        for row in sums.repartition(len(spaces), "space").mapInArrow(add, "space int, z binary").toLocalIterator():
             out[row.space] += np.frombuffer(row.z, np.float32).reshape(out[row.space].shape)
         return out
 
@@ -175,21 +212,25 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float =
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counts = word_counts(docs)
     idf = np.log(1 + max(counts.sum(), 1) / PASSAGE / (counts + 1)).astype(np.float32)
-    share = SAMPLE_DOCS / max(docs.count(), SAMPLE_DOCS)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("text").checkpoint()
-    found, block, blocks = [], [], []
+    found, open_, blocks = [], {}, []
+    search = lambda blocks: _search(docs, blocks, idf, max(counts.sum(), 1), schema, least_cosine, similar, paraphrase)
     asked = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text IS NOT NULL").orderBy("item_id", "text")
     for row in asked.toLocalIterator():
         data = np.frombuffer(row.text.encode(), np.uint8)
         words = hash_words(data, find_words(data, np.array([0, len(data)]))[0]) if len(data) else []
-        if len(words):
-            block.append((row.item_id, words))
-        if len(block) == BLOCK_ITEMS:
-            blocks, block = [*blocks, block], []
-        if len(blocks) == BLOCKS_PER_PASS:
-            found, blocks = [*found, _search(docs, sample, blocks, idf, schema, least_cosine, similar, paraphrase)], []
-    if blocks or block:
-        found.append(_search(docs, sample, [*blocks, *([block] if block else [])], idf, schema, least_cosine, similar, paraphrase))
+        if not len(words):
+            continue
+        width = passage_width(len(words))
+        for _, start, end in zip(*passage_bounds(np.array([0, len(words)]), width)):
+            block = open_.setdefault(width, [])
+            block.append((row.item_id if row.item_id is not None else -1, words, start, end))
+            if len(block) == BLOCK_PASSAGES:
+                blocks.append((width, open_.pop(width)))
+            if len(blocks) == BLOCKS_PER_PASS:
+                found, blocks = [*found, search(blocks)], []
+    blocks += open_.items()
+    if blocks:
+        found.append(search(blocks))
     result = spark.createDataFrame([], schema)
     for part in found:
         result = result.unionAll(part)
@@ -197,9 +238,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float =
     return result.groupBy("doc_id", "item_id").agg(best.alias("x")).select("doc_id", "item_id", "x.*")
 
 
-def _search(docs: DataFrame, sample: DataFrame, blocks: list, idf: np.ndarray, schema: str, least_cosine: float, similar: float,
+def _search(docs: DataFrame, blocks: list, idf: np.ndarray, weight: float, schema: str, least_cosine: float, similar: float,
             paraphrase: float) -> DataFrame:
-    spaces = _fit_spaces(sample, [(np.array([i if i is not None else -1 for i, _ in b]), [w for _, w in b]) for b in blocks], idf)
+    spaces = _fit_spaces(docs, blocks, idf, weight)
     shared = docs.sparkSession.sparkContext.broadcast((spaces, idf))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,23 +250,23 @@ def _search(docs: DataFrame, sample: DataFrame, blocks: list, idf: np.ndarray, s
             for row, data, offsets in text_slices(batch["text"]):
                 starts, first = find_words(data, offsets)
                 words = hash_words(data, starts)
-                text, begin, end = passage_bounds(first)
                 weights = idf[_slots(words, _COUNT_BITS)]
                 for space in spaces:
-                    kept, vectors = _vectors(words, weights, begin, end, space, least_cosine)
-                    cosines = (vectors @ space.directions) @ space.places.T
-                    for p, i in zip(*np.nonzero(cosines >= least_cosine)):
-                        doc, item = text[kept[p]], space.items[i]
-                        middle, reach = (begin[kept[p]] + end[kept[p]]) // 2, len(item) // 2 + STRIDE
-                        low, high = max(first[doc], middle - reach), min(first[doc + 1], middle + reach)
-                        if len(item) > PASSAGE:
-                            low, high = max(first[doc], end[kept[p]] - len(item)), min(first[doc + 1], begin[kept[p]] + len(item))
-                        around = words[low:high]
-                        overlap = common_subsequence(around, item) / len(item)
-                        answer = float(np.isin(item[-ANSWER_WORDS:], around).mean())
-                        if overlap >= similar or overlap >= paraphrase and answer > 0.5:
-                            rows.append((int(ids[row + doc]), int(space.ids[i]), float(cosines[p, i]), overlap, answer,
-                                         int(begin[kept[p]] - first[doc])))
+                    text, begin, end = passage_bounds(first, space.width)
+                    for kept, vectors in _vectors(words, weights, begin, end, space, least_cosine):
+                        cosines = np.maximum.reduceat((vectors @ space.directions) @ space.places.T, space.first, axis=1)
+                        for p, i in zip(*np.nonzero(cosines >= least_cosine)):
+                            doc, item = text[kept[p]], space.items[i]
+                            middle, reach = (begin[kept[p]] + end[kept[p]]) // 2, len(item) // 2 + max(1, space.width // 2)
+                            low, high = max(first[doc], middle - reach), min(first[doc + 1], middle + reach)
+                            if len(item) > PASSAGE:
+                                low, high = max(first[doc], end[kept[p]] - len(item)), min(first[doc + 1], begin[kept[p]] + len(item))
+                            around = words[low:high]
+                            overlap = common_subsequence(around, item) / len(item)
+                            answer = float(np.isin(item[-ANSWER_WORDS:], around).mean())
+                            if overlap >= similar or overlap >= paraphrase and answer > 0.5:
+                                rows.append((int(ids[row + doc]), int(space.ids[i]), float(cosines[p, i]), overlap, answer,
+                                             int(begin[kept[p]] - first[doc])))
             if rows:
                 columns = ["doc_id", "item_id", "cosine", "overlap", "answer", "word"]
                 yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=columns), preserve_index=False)

@@ -42,6 +42,36 @@ def test_planted_items(spark):
     assert got == wanted
 
 
+def test_short_and_long_copies(spark):
+    """Made-up items of 5 and of 500 words, copied word for word into made-up texts."""
+    rng = random.Random(3)
+    text = lambda n: ["".join(rng.choices("abcdefghijkl", k=5)) for _ in range(n)]
+    items = {i: text(5 if i % 2 else 500) for i in range(40)}
+    rows = [(i, " ".join(text(rng.randint(50, 200)) + items[i] + text(rng.randint(50, 200)))) for i in items]
+    docs = spark.createDataFrame(rows + [(100 + i, " ".join(text(200))) for i in range(40)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()} == {(i, i) for i in items}
+
+
+def test_cosines_are_those_of_whole_vectors(spark):
+    """Made-up texts of frequent and rare words: the latent space keeps every item, however large the corpus."""
+    rng = np.random.default_rng(2)
+    text = lambda n: (3000 * rng.random(n) ** 3).astype(int).tolist()
+    items = [text(32) for _ in range(256)]
+    texts = [text(200) + (items[i] if i < 256 else []) + text(50) for i in range(2500)]
+    counts = np.bincount(np.concatenate(texts), minlength=3000)
+    idf = np.log(1 + counts.sum() / 32 / (counts + 1))
+    plain = lambda words: np.bincount(words, idf[words], 3000)
+    frame = lambda rows, key: spark.createDataFrame([(i, " ".join(f"w{w}" for w in t)) for i, t in enumerate(rows)], f"{key} long, text string")
+    got = benchmark_leaks(frame(texts, "doc_id"), frame(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(256)}
+    for r in got:
+        words = texts[r.doc_id][r.word:r.word + 32]
+        a, b = plain(words), plain(items[r.item_id])
+        # The length of a passage counts repeated words one by one.
+        assert abs(r.cosine - a @ b / np.linalg.norm(idf[words]) / np.linalg.norm(b)) < 0.03
+
+
 def test_corpus_sample(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     docs, benchmark = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "benchmark"))
