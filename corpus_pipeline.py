@@ -16,7 +16,7 @@ from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.tokens import tokenize_corpus
 from ledgerlens.llm.toxicity import score_toxicity
 from ledgerlens.operators.sizing import measured_join_side
-from ledgerlens.session import scratch_folder
+from ledgerlens.session import checkpoint_root, scratch_folder
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -24,6 +24,11 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(measured_join_side(rejected.select("doc_id").distinct(), []), "doc_id", "left_anti").select(docs.columns)
 
 
+def _shared_ids(docs: DataFrame) -> DataFrame:
+    """The ids that several rows have."""
+    return measured_join_side(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), [])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the toxicity model doesn't reject."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -31,8 +36,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    return _without(docs, similar_documents(docs).where("doc_id <> component_id"))
+    """Keep one document of each group of near copies: the one with the smallest id.
+
+    Of several rows with one id, the first in the order of their columns stays. Rows without an id all stay.
+    """
+    kept, shared = _without(docs, similar_documents(docs).where("doc_id <> component_id")), _shared_ids(docs)
+    one = kept.join(shared, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return kept.join(shared, "doc_id", "left_anti").select(docs.columns).unionAll(one)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,10 +51,19 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that sources come near their target sizes."""
-    copies = (mix_sources(docs).where("taken > 0")
-              .select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_copies")))
-    repeated = docs.join(measured_join_side(copies, []), "doc_id")
+    """Repeat or leave out documents so that sources come near their target sizes.
+
+    Rows without an id, and rows that share one, are documents of their own.
+    """
+    checkpoint_root(spark)
+    # Numbers of rows hold only once they are stored. Other documents go by their ids, so that reruns agree.
+    shared = _shared_ids(docs).withColumn("_shared", F.lit(True))
+    number = F.when(F.col("doc_id").isNull() | F.col("_shared"), F.monotonically_increasing_id()).otherwise(-1)
+    rows = (docs.join(shared, "doc_id", "left").withColumn("_row", F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), number.alias("number")))
+            .select("_row", *docs.columns).checkpoint())
+    copies = (mix_sources(rows.select(F.col("_row").alias("doc_id"), "text", "source")).where("taken > 0")
+              .select(F.col("doc_id").alias("_row"), (F.col("taken") / F.col("size")).cast("int").alias("_copies")))
+    repeated = rows.join(measured_join_side(copies, []), "_row")
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 

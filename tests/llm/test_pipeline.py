@@ -2,7 +2,7 @@
 
 import os
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_near_copies, mix, run
 
 
 def test_stages(spark, data_dir):
@@ -27,6 +27,16 @@ def test_stages(spark, data_dir):
     assert tokens.count() == docs.count()
 
 
+def test_missing_and_shared_ids(spark, out_dir):
+    """Made-up rows: some have no id, some share one."""
+    rows = [(None if i < 5 else 7 if i < 10 else i, " ".join(f"w{i}x{k}" for k in range(20)), "a") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # One source is its own target: every row is taken once.
+    assert sorted(r.text for r in mix(spark, docs, out_dir).collect()) == sorted(t for _, t, _ in rows)
+    ids = [r.doc_id for r in drop_near_copies(spark, docs, out_dir).collect()]
+    assert ids.count(None) == 5 and ids.count(7) == 1 and len(ids) == 36
+
+
 def test_run_on_empty_texts(spark, out_dir):
     spark.createDataFrame([(1, None, "en", "a", 0), (2, "", None, None, 0)],
                           "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{out_dir}/documents.parquet")
