@@ -13,8 +13,7 @@ none of which can lose a link:
 Sets that meet on a shingle are first compared with one of them, the hub. A
 large group of near copies is thereby linked without listing all its pairs.
 Only sets that are then still in different components are paired, filtered by
-length, position, suffix and a bitmap of their shingles, and verified once per
-pair.
+length, position and a bitmap of their shingles, and verified once per pair.
 """
 
 from __future__ import annotations
