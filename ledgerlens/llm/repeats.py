@@ -80,8 +80,10 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     Returns (doc_id, start, end, words, copies, first_doc_id, first):
     positions in characters, end exclusive; ``copies`` counts the occurrences
     of its longest chunk and ``first_doc_id`` is the smallest id that has this
-    chunk. ``first`` says that most of the passage did not occur before; short
-    chunks of a few characters occur anywhere. Ids must be unique; rows without an id are left out. Null and empty texts have no
+    chunk. ``first`` says that the passage did not occur before. Where old and
+    new passages meet, each is a passage of its own; stretches of fewer than
+    ``least_words`` old words beside new ones count as new, since short chunks
+    of a few characters occur anywhere. Ids must be unique; rows without an id are left out. Null and empty texts have no
     passages. A text that repeats itself counts too.
     """
     chunks = chunk_texts(docs)
@@ -91,12 +93,22 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     found = chunks.join(repeated, "digest").withColumn(
         "original", (F.col("origin.doc_id") == F.col("doc_id")) & (F.col("origin.place") == F.col("place")))
     in_text = Window.partitionBy("doc_id").orderBy("place")
-    runs = found.withColumn("run", F.col("place") - F.row_number().over(in_text))
-    return (runs.groupBy("doc_id", "run")
+    begins = lambda flag, last: F.coalesce((F.lag(last).over(in_text) + 1 != F.col("place")) | (F.lag(flag).over(in_text) != F.col(flag)), F.lit(True))
+    longest = F.struct("words", "place")
+    stretches = (found.withColumn("begins", begins("original", "place").cast("int")).withColumn("stretch", F.sum("begins").over(in_text))
+                 .groupBy("doc_id", "stretch")
+                 .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
+                      F.min("place").alias("place"), F.max("place").alias("last"), F.first("original").alias("original"),
+                      F.max(longest).alias("longest"), F.max_by("copies", longest).alias("copies"),
+                      F.max_by("origin.doc_id", longest).alias("first_doc_id")))
+    # Neighbouring stretches differ in being original, so an old one that touches another touches a new one.
+    touches = ((F.lag("last").over(in_text) + 1 == F.col("place")) | (F.lead("place").over(in_text) - 1 == F.col("last")))
+    return (stretches.withColumn("first", F.col("original") | ((F.col("words") < least_words) & F.coalesce(touches, F.lit(False))))
+            .withColumn("begins", begins("first", "last").cast("int")).withColumn("run", F.sum("begins").over(in_text))
+            .groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 F.max_by("copies", F.struct("words", "place")).alias("copies"),
-                 F.max_by("origin.doc_id", F.struct("words", "place")).alias("first_doc_id"),
-                 (2 * F.sum(F.col("original").cast("int") * F.col("words")) > F.sum("words")).alias("first"))
+                 F.max_by("copies", "longest").alias("copies"), F.max_by("first_doc_id", "longest").alias("first_doc_id"),
+                 F.first("first").alias("first"))
             .where(F.col("words") >= least_words).drop("run"))
 
 

@@ -58,5 +58,19 @@ def test_removal_keeps_one_copy(spark):
     assert removed > 0.65 * sum(len(before[100 + k]) - len(own[k]) for k in own)
 
 
+def test_adjacent_passages_are_told_apart(spark):
+    """A passage seen before, directly followed by one that occurs here first and again later."""
+    rng = random.Random(6)
+    rows, fresh = [], {}
+    for k in range(20):
+        old, fresh[k] = words(rng, 100 if k % 2 else 60), words(rng, 60 if k % 2 else 100)
+        rows += [(k, f"{words(rng, 30)} {old}"), (100 + k, f"{old} {fresh[k]}"), (200 + k, f"{old} {fresh[k]}")]
+    got = dict(map(tuple, without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    before = dict(rows)
+    for k in fresh:
+        assert got[k] == before[k] and got[100 + k].endswith(fresh[k])
+        assert len(got[100 + k]) < len(before[100 + k]) - 100 and len(got[200 + k]) < 0.5 * len(before[200 + k])
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
