@@ -52,8 +52,8 @@ def _node_numbers(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
 
 
 def _cuts(words: DataFrame) -> DataFrame:
-    """(id, before, after, beyond) for every place of every word: the nodes of the letters before the place, of those
-    after it, and of those after the next letter (null at the end)."""
+    """(id, place, before, after, beyond) for every place of every word: the nodes of the letters before the place, of
+    those after it, and of those after the next letter (null at the end)."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,27 +72,31 @@ def _cuts(words: DataFrame) -> DataFrame:
                 ends = np.cumsum(size + 1) - 1
                 at_end = np.zeros(len(after), bool)
                 at_end[ends] = True
-                yield pa.record_batch([pa.array(np.repeat(ids[first:last], size + 1)), pa.array(before.view(np.int64)),
-                                       pa.array(after.copy().view(np.int64)),
-                                       pa.array(np.roll(after, -1).view(np.int64), mask=at_end)], ["id", "before", "after", "beyond"])
+                place = (np.arange(len(after)) - np.repeat(ends - size, size + 1)).astype(np.int32)
+                yield pa.record_batch([pa.array(np.repeat(ids[first:last], size + 1)), pa.array(place), pa.array(before.view(np.int64)),
+                                       pa.array(after.copy().view(np.int64)), pa.array(np.roll(after, -1).view(np.int64), mask=at_end)],
+                                      ["id", "place", "before", "after", "beyond"])
                 first = last
 
-    return words.select("id", "word").mapInArrow(number, "id long, before long, after long, beyond long")
+    return words.select("id", "word").mapInArrow(number, "id long, place int, before long, after long, beyond long")
 
 
 def neighbours(words: DataFrame) -> DataFrame:
     """Pairs (id, other) of distinct words (id, word) that one inserted, deleted or replaced letter tells apart, both ways."""
     cuts = _cuts(words).checkpoint()
-    skipped = cuts.where("beyond IS NOT NULL").select("id", "before", F.col("beyond").alias("after"))
+    skipped = cuts.where("beyond IS NOT NULL").select("id", "place", "before", F.col("beyond").alias("after"))
     whole = cuts.select(F.col("id").alias("other"), "before", "after", F.lit(True).alias("cut"))
     either = whole.union(skipped.select("id", "before", "after", F.lit(False)))
     met = skipped.join(either, ["before", "after"]).where("id <> other")
-    ways = F.when(F.col("cut"), F.array(F.struct("id", "other"), F.struct(F.col("other").alias("id"), F.col("id").alias("other"))))
-    pairs = met.select(F.inline(F.coalesce(ways, F.array(F.struct("id", "other"))))).distinct()
-    # Equal numbers of different nodes are possible, though rare, so the words have the last say.
+    there, back = F.struct("id", "other", "place"), F.struct(F.col("other").alias("id"), F.col("id").alias("other"), "place")
+    pairs = (met.select(F.inline(F.when(F.col("cut"), F.array(there, back)).otherwise(F.array(there))))
+             .groupBy("id", "other").agg(F.min("place").alias("place")))
+    # Equal numbers of different nodes are possible, though rare, so the letters have the last say.
     text = measured_join_side(words.select("id", "word"), ["word"])
+    start = lambda a: F.substr(a, F.lit(1), F.col("place"))
+    rest = lambda a, b: F.substr(a, F.col("place") + F.when(F.length(a) < F.length(b), 1).otherwise(2))
     return (pairs.join(text, "id").join(text.select(F.col("id").alias("other"), F.col("word").alias("_word")), "other")
-            .where(F.levenshtein("word", "_word", 1) == 1).select("id", "other"))
+            .where((start("word") == start("_word")) & (rest("word", "_word") == rest("_word", "word"))).select("id", "other"))
 
 
 def _last_forms(forms: DataFrame) -> DataFrame:
