@@ -1,7 +1,7 @@
 """Vectorised hashing of the words of many texts.
 
 The functions work on Arrow string arrays inside Spark tasks. Texts are
-handled in slices of a few megabytes, so memory does not depend on the
+handled in slices of a few hundred kilobytes, so memory does not depend on the
 number of rows in a batch; a single text longer than a slice is its own slice.
 
 A word is a maximal run of bytes other than ASCII white space (space, tab to
@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
