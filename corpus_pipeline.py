@@ -7,6 +7,8 @@ stage learns from or compares with: ``labels`` and ``benchmark``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,20 +21,29 @@ from ledgerlens.operators.sizing import measured_join_side
 from ledgerlens.session import checkpoint_root, scratch_folder
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ids are not rejected. Texts are only shuffled if the ids are many."""
-    return docs.join(measured_join_side(rejected.select("doc_id").distinct(), []), "doc_id", "left_anti").select(docs.columns)
-
-
 def _shared_ids(docs: DataFrame) -> DataFrame:
     """The ids that several rows have."""
     return measured_join_side(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), [])
 
 
+def _judged(docs: DataFrame, rejects: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents whose texts are not rejected; ``rejects`` gives the ``doc_id`` of those that are.
+
+    Rows without an id, and rows that share one, go by a hash of their text
+    instead, so that each is judged by itself. Texts are only shuffled if the
+    rejected ones are many.
+    """
+    shared = _shared_ids(docs).withColumn("_shared", F.lit(True))
+    alone = F.col("doc_id").isNotNull() & F.col("_shared").isNull()
+    rows = docs.join(shared, "doc_id", "left").withColumn("_row", F.when(alone, F.col("doc_id")).otherwise(F.xxhash64("text")))
+    rejected = rejects(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(measured_join_side(rejected, []), "_row", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that the toxicity model doesn't reject."""
+    """Keep the documents that the toxicity model doesn't reject, with or without an id of their own."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return _without(docs, score_toxicity(docs, labels).where("predicted = 1"))
+    return _judged(docs, lambda rows: score_toxicity(rows, labels).where("predicted = 1"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,14 +51,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Of several rows with one id, the first in the order of their columns stays. Rows without an id all stay.
     """
-    kept, shared = _without(docs, similar_documents(docs).where("doc_id <> component_id")), _shared_ids(docs)
+    copies = measured_join_side(similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct(), [])
+    kept, shared = docs.join(copies, "doc_id", "left_anti").select(docs.columns), _shared_ids(docs)
     one = kept.join(shared, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
     return kept.join(shared, "doc_id", "left_anti").select(docs.columns).unionAll(one)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item."""
-    return _without(docs, benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    """Keep the documents that hold no benchmark item, with or without an id of their own."""
+    return _judged(docs, lambda rows: benchmark_leaks(rows, spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
