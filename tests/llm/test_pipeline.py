@@ -2,7 +2,9 @@
 
 import os
 
-from corpus_pipeline import STAGES, drop_near_copies, mix, run
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, drop_leaks, drop_near_copies, drop_toxic, mix, run
 
 
 def test_stages(spark, data_dir):
@@ -37,6 +39,24 @@ def test_missing_and_shared_ids(spark, out_dir):
     assert ids.count(None) == 5 and ids.count(7) == 1 and len(ids) == 36
 
 
+def test_rows_without_an_own_id_are_judged_one_by_one(spark, data_dir):
+    """Made-up rows: copies of toxic texts and of benchmark items, and clean rows, without an id or with a shared one."""
+    folder = os.path.join(data_dir, "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    toxic = [r.text for r in docs.join(labels.where("toxic = 1"), "doc_id").orderBy("doc_id").limit(40).collect()]
+    items = [f"So be it. {r.text} And so on." for r in spark.read.parquet(f"{folder}/benchmark.parquet").limit(20).collect()]
+    clean = [r.text for r in docs.join(labels.where("toxic = 0 AND quality = 1"), "doc_id").orderBy("doc_id").limit(40).collect()]
+    rows = [(i, t, kind) for kind, texts in (("toxic", toxic), ("item", items), ("clean", clean)) for k, t in enumerate(texts) for i in (None, -k % 2 - 2)]
+    mixed = docs.select("doc_id", "text", F.lit("corpus").alias("source")).union(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    left = lambda kept: {r[0]: r[1] for r in kept.groupBy("source").count().collect()}
+    assert left(drop_toxic(spark, mixed, folder)).get("toxic", 0) <= 8
+    assert left(drop_toxic(spark, mixed, folder))["clean"] >= 76
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert "item" not in left(drop_leaks(spark, made, folder))
+    assert left(drop_leaks(spark, made, folder))["clean"] >= 70
+
+
 def test_run_on_empty_texts(spark, out_dir):
     spark.createDataFrame([(1, None, "en", "a", 0), (2, "", None, None, 0)],
                           "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{out_dir}/documents.parquet")
