@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.combined import ledger_sums
 from ledgerlens.operators.journals import JOURNAL, unbalanced_lines
 from ledgerlens.operators.reconcile import REPORT_KEY, balance_sums, completeness, completeness_from_sums
-from ledgerlens.sources.readers import read_gl, read_tb
+from ledgerlens.sources.readers import read_gl_and_tb
 from ledgerlens.sources.sinks import refuse_overlap, write_report
 
 UNBALANCED, COMPLETENESS = "unbalanced", "completeness"
@@ -130,8 +130,7 @@ def run_audit(spark: SparkSession, gl_path: str, tb_path: str, output: str,
     a rerun after a stop leaves both reports complete.
     """
     refuse_overlap(spark, output, [gl_path, tb_path])
-    gl = read_gl(spark, gl_path)
-    tb = read_tb(spark, tb_path)
+    gl, tb = read_gl_and_tb(spark, gl_path, tb_path)
     builders = report_builders(gl, tb, options)
     paths = report_paths(output)
     keys = {name: SORT_KEYS[name] if options.single_file else None for name in builders}

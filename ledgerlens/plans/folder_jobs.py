@@ -18,6 +18,7 @@ from ledgerlens.session import scratch_folder
 from ledgerlens.sources.contracts import GL_SCHEMA, TB_SCHEMA
 from ledgerlens.sources.readers import (
     read_gl,
+    read_gl_and_tb,
     read_gl_lenient,
     read_tb,
     schema_report,
@@ -43,6 +44,10 @@ def _tb(spark: SparkSession, folder: str) -> DataFrame:
     return read_tb(spark, table_path(folder, "tb_balances"))
 
 
+def _both(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return read_gl_and_tb(spark, table_path(folder, "gl_lines"), table_path(folder, "tb_balances"))
+
+
 # -- journal reports ---------------------------------------------------------
 
 def unbalanced_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,34 +84,34 @@ def unbalanced_by_unit_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness of every account of either side, missing amounts as 0."""
-    return reconcile.completeness(_gl(spark, folder), _tb(spark, folder))
+    return reconcile.completeness(*_both(spark, folder))
 
 
 def completeness_tb_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness of trial-balance accounts; gaps null, 0 in the difference."""
-    return reconcile.completeness(_gl(spark, folder), _tb(spark, folder), scope="tb",
+    return reconcile.completeness(*_both(spark, folder), scope="tb",
                                   missing="zero_in_difference")
 
 
 def completeness_null_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness of every account with nothing filled in."""
-    return reconcile.completeness(_gl(spark, folder), _tb(spark, folder), missing="null")
+    return reconcile.completeness(*_both(spark, folder), missing="null")
 
 
 def completeness_tb_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness with keys from the TB only and null/NaN amounts as 0."""
-    return reconcile.completeness(_gl(spark, folder), _tb(spark, folder), keys="tb",
+    return reconcile.completeness(*_both(spark, folder), keys="tb",
                                   missing="nan_to_zero")
 
 
 def completeness_tb_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Trial-balance rows of every account with a completeness difference."""
-    return reconcile.completeness_rows(_gl(spark, folder), _tb(spark, folder))
+    return reconcile.completeness_rows(*_both(spark, folder))
 
 
 def completeness_by_unit_year(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness summarised per business unit and fiscal year."""
-    return summaries.completeness_by_unit_year(_gl(spark, folder), _tb(spark, folder))
+    return summaries.completeness_by_unit_year(*_both(spark, folder))
 
 
 def account_activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Per-file Parquet schemas, read where the files are.
 
 A dataset's contract holds for every file, so every footer is read, in one
-Spark job whatever their number. Each task reduces a file's schema to a
-signature; only the distinct signatures, with a count and an example file
-each, come back to the driver.
+Spark job whatever the number of files and datasets. Each task reduces its
+files to their distinct schemas, with a count and an example file each; only
+these come back to the driver.
 
 Workers open the files with Arrow: they need pyarrow and access to the store
 by its own credentials (local folders, HDFS, S3, GCS). They don't need this
@@ -12,67 +12,72 @@ package.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-# Unit and record separators join column names and types into a signature.
-_FIELD_SEP, _PAIR_SEP = "\x1f", "\x1e"
 _FILES_PER_TASK = 16
 
 
-def _signature_reader():
-    """A self-contained ``mapInArrow`` body: file paths in, schema signatures out."""
+@dataclass(frozen=True)
+class FileSchema:
+    """A schema that some files of a dataset share: top-level columns with the type names that Spark prints."""
+
+    columns: list[tuple[str, str]]
+    example: str
+    files: int
 
-    def read(batches):
-        import json
 
+def _schema_reader():
+    """A self-contained ``mapInArrow`` body: (dataset, path) in, distinct schemas out."""
+
+    def read(batches):
         import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
-
-        plain = {"DOUBLE": "double", "FLOAT": "float", "INT64": "bigint", "INT32": "int", "BOOLEAN": "boolean",
-                 "BYTE_ARRAY": "binary", "FIXED_LEN_BYTE_ARRAY": "binary", "INT96": "timestamp"}
-
-        def type_name(column) -> str:
-            """A Parquet column's type under the name Spark gives it."""
-            logical = json.loads(column.logical_type.to_json())
-            kind = logical.get("Type", "None")
-            if "." in column.path:
-                return "nested"
-            if kind in ("String", "Enum", "JSON"):
-                return "string"
-            if kind == "Decimal":
-                return f"decimal({logical['precision']},{logical['scale']})"
-            if kind == "Timestamp":
-                return "timestamp" if logical["isAdjustedToUTC"] else "timestamp_ntz"
-            if kind == "Int" and logical["isSigned"] and logical["bitWidth"] < 32:
-                return {8: "tinyint", 16: "smallint"}[logical["bitWidth"]]
-            return "date" if kind == "Date" else plain[column.physical_type]
-
+        from pyspark.errors import PySparkTypeError
+        from pyspark.sql.pandas.types import from_arrow_type
+
+        def type_name(kind) -> str:
+            if pa.types.is_dictionary(kind):
+                kind = kind.value_type
+            if pa.types.is_timestamp(kind) and kind.unit == "ns":
+                return "timestamp"  # the older 96-bit form
+            try:
+                return from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString()
+            except PySparkTypeError:
+                return str(kind)
+
+        seen = {}
         for batch in batches:
-            paths, signatures = batch.column(0).to_pylist(), []
-            for path in paths:
+            for dataset, path in zip(*(column.to_pylist() for column in batch.columns)):
                 fs, inner = pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1).replace("s3n://", "s3://", 1))
                 with fs.open_input_file(inner) as file:
-                    schema = pq.ParquetFile(file).schema
-                columns = {c.path.split(".")[0]: type_name(c) for c in map(schema.column, range(len(schema)))}
-                signatures.append("\x1f".join(f"{n}\x1e{t}" for n, t in columns.items()))
-            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(signatures, pa.string())],
-                                             names=["path", "signature"])
+                    fields = list(pq.ParquetFile(file).schema_arrow)
+                key = dataset, tuple((field.name, type_name(field.type)) for field in fields)
+                example, files = seen.get(key, (path, 0))
+                seen[key] = min(example, path), files + 1
+        names = pa.array([[name for name, _ in columns] for _, columns in seen], pa.list_(pa.string()))
+        types = pa.array([[kind for _, kind in columns] for _, columns in seen], pa.list_(pa.string()))
+        yield pa.record_batch([pa.array([dataset for dataset, _ in seen], pa.int32()), names, types,
+                               pa.array([example for example, _ in seen.values()], pa.string()),
+                               pa.array([files for _, files in seen.values()], pa.int64())],
+                              ["dataset", "names", "types", "example", "files"])
 
     return read
 
 
-def _columns(signature: str) -> list[tuple[str, str]]:
-    return [tuple(pair.split(_PAIR_SEP, 1)) for pair in signature.split(_FIELD_SEP)] if signature else []
-
-
-def distinct_file_schemas(spark: SparkSession, path: str) -> list[tuple[list[tuple[str, str]], str, int]]:
-    """Each distinct schema among the files of ``path`` as (columns, an
-    example file, number of files), columns as (name, type name) pairs."""
-    files = sorted(spark.read.parquet(path).inputFiles())
+def distinct_file_schemas(spark: SparkSession, *paths: str) -> list[list[FileSchema]]:
+    """For each dataset, the distinct schemas among its files, by their first files' names."""
+    files = [(number, file) for number, path in enumerate(paths) for file in sorted(spark.read.parquet(path).inputFiles())]
     tasks = max(1, min(len(files) // _FILES_PER_TASK, spark.sparkContext.defaultParallelism * 4))
-    listed = spark.createDataFrame([(f,) for f in files], "path string").coalesce(tasks)
-    rows = (listed.mapInArrow(_signature_reader(), "path string, signature string").groupBy("signature")
-            .agg(F.min("path").alias("example"), F.count(F.lit(1)).alias("files")).collect())
-    return [(_columns(r["signature"]), r["example"], r["files"]) for r in rows]
+    rows = (spark.createDataFrame(files, "dataset int, path string").coalesce(tasks)
+            .mapInArrow(_schema_reader(), "dataset int, names array<string>, types array<string>, example string, files long").collect())
+    found: dict[tuple, FileSchema] = {}
+    for row in rows:
+        columns = list(zip(row.names, row.types))
+        key = row.dataset, tuple(columns)
+        other = found.get(key, FileSchema(columns, row.example, 0))
+        found[key] = FileSchema(columns, min(other.example, row.example), other.files + row.files)
+    return [sorted((schema for (dataset, _), schema in found.items() if dataset == number), key=lambda s: s.example)
+            for number in range(len(paths))]

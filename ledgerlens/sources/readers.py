@@ -7,6 +7,8 @@ nulls and would otherwise hide the fault.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,43 +23,59 @@ from ledgerlens.sources.contracts import (
 from ledgerlens.sources.footers import distinct_file_schemas
 
 
-def dataset_problems(spark: SparkSession, path: str, contract: StructType, table: str,
-                     strict: bool = True) -> list[SchemaProblem]:
-    """Distinct contract problems over all files of a dataset."""
-    seen: dict[tuple, SchemaProblem] = {}
-    for columns, _, _ in sorted(distinct_file_schemas(spark, path), key=lambda s: s[1]):
-        for p in column_problems(columns, contract, table, strict):
-            seen.setdefault((p.column, p.problem, p.expected, p.found), p)
-    return list(seen.values())
+@dataclass(frozen=True)
+class Table:
+    """A Parquet dataset and the contract it has to match."""
+
+    path: str
+    contract: StructType
+    name: str
+    strict: bool = True
+
 
+def table_problems(spark: SparkSession, tables: list[Table]) -> list[list[SchemaProblem]]:
+    """For each table, the distinct contract problems over all its files. One job looks at all tables."""
+    problems = []
+    for table, schemas in zip(tables, distinct_file_schemas(spark, *[t.path for t in tables])):
+        seen: dict[tuple, SchemaProblem] = {}
+        for schema in schemas:
+            for p in column_problems(schema.columns, table.contract, table.name, table.strict):
+                seen.setdefault((p.column, p.problem, p.expected, p.found), p)
+        problems.append(list(seen.values()))
+    return problems
 
-def read_contract_table(spark: SparkSession, path: str, contract: StructType, table: str,
-                        strict: bool = True) -> DataFrame:
-    """Validate every file of ``path`` against ``contract``, then scan it.
 
-    The scan uses the contract as its schema, so columns come out in contract
-    order and any extra columns of a lenient source are never read.
+def read_tables(spark: SparkSession, *tables: Table) -> list[DataFrame]:
+    """Validate every file of all ``tables``, then scan them.
+
+    The scans use the contracts as their schemas, so columns come out in
+    contract order and any extra columns of a lenient source are never read.
     """
-    problems = dataset_problems(spark, path, contract, table, strict)
-    if problems:
-        raise SchemaMismatch(problems, source=path)
-    return spark.read.schema(contract).parquet(path)
+    for table, problems in zip(tables, table_problems(spark, list(tables))):
+        if problems:
+            raise SchemaMismatch(problems, source=table.path)
+    return [spark.read.schema(table.contract).parquet(table.path) for table in tables]
 
 
 def read_gl(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """A general ledger in the GL contract; fails naming any bad column."""
-    return read_contract_table(spark, path, GL_SCHEMA, "gl", strict)
+    return read_tables(spark, Table(path, GL_SCHEMA, "gl", strict))[0]
 
 
 def read_gl_lenient(spark: SparkSession, path: str) -> DataFrame:
     """A ledger extract with every GL column by name and type, in any order
     and with any extra columns, conformed to the GL contract."""
-    return read_contract_table(spark, path, GL_SCHEMA, "gl", strict=False)
+    return read_gl(spark, path, strict=False)
 
 
 def read_tb(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """A trial balance in the TB contract; fails naming any bad column."""
-    return read_contract_table(spark, path, TB_SCHEMA, "tb", strict)
+    return read_tables(spark, Table(path, TB_SCHEMA, "tb", strict))[0]
+
+
+def read_gl_and_tb(spark: SparkSession, gl_path: str, tb_path: str) -> list[DataFrame]:
+    """A general ledger and its trial balance, both checked before either is scanned."""
+    return read_tables(spark, Table(gl_path, GL_SCHEMA, "gl"), Table(tb_path, TB_SCHEMA, "tb"))
 
 
 def union_ledgers(*ledgers: DataFrame) -> DataFrame:
@@ -83,8 +101,6 @@ def schema_report(spark: SparkSession, tables: list[tuple[str, str, StructType]]
     ``tables`` lists (table name, path, contract). Only file footers are
     read; a table without problems gives no rows.
     """
-    rows = []
-    for name, path, contract in tables:
-        for p in dataset_problems(spark, path, contract, name, strict=True):
-            rows.append((p.table, p.column, p.problem, p.expected, p.found))
+    found = table_problems(spark, [Table(path, contract, name) for name, path, contract in tables])
+    rows = [(p.table, p.column, p.problem, p.expected, p.found) for problems in found for p in problems]
     return spark.createDataFrame(rows, SCHEMA_REPORT_SCHEMA)

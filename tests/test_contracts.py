@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import folder_jobs
 from ledgerlens.sources.contracts import GL_SCHEMA, TB_SCHEMA, SchemaMismatch, schema_problems
-from ledgerlens.sources.readers import read_gl, read_gl_lenient, read_tb
+from ledgerlens.sources.readers import read_gl, read_gl_lenient, read_tb, schema_report
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 
@@ -85,3 +85,15 @@ def test_same_verdict_for_few_and_many_files(spark, small_folder, out_dir):
         pq.write_table(coded.drop_columns(["TB_Fiscal_Year"]), f"{folder}/x.parquet")
         with pytest.raises(SchemaMismatch, match="'TB_Fiscal_Year' missing"):
             read_tb(spark, folder)
+
+
+def test_dots_and_nested_columns(spark, small_folder, out_dir):
+    """A dot is part of a column's name, and nested extra columns are reported by Spark's type names."""
+    lines = read_gl(spark, f"{small_folder}/gl_lines.parquet").limit(5)
+    extra = {"GL_Local_Amount.note": F.lit("x"), "Tags": F.array(F.lit("a")), "Place": F.struct(F.lit(1).alias("x.y"), F.lit(None).cast("date").alias("d")),
+             "Rates": F.create_map(F.lit("a"), F.lit(1.5)), "Seen": F.current_timestamp(), "Price": F.lit(1).cast("decimal(9,2)")}
+    lines.withColumns(extra).write.parquet(f"{out_dir}/extract")
+    assert read_gl_lenient(spark, f"{out_dir}/extract").count() == 5
+    found = {r.Column_Name: (r.Problem, r.Found) for r in schema_report(spark, [("extract", f"{out_dir}/extract", GL_SCHEMA)]).collect()}
+    assert found == {"GL_Local_Amount.note": ("extra", "string"), "Tags": ("extra", "array<string>"), "Place": ("extra", "struct<x.y:int,d:date>"),
+                     "Rates": ("extra", "map<string,double>"), "Seen": ("extra", "timestamp"), "Price": ("extra", "decimal(9,2)")}
