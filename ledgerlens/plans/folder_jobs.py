@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import controls, duplicates, journals, layout, reconcile, summaries
+from ledgerlens.operators import accounts, changes, controls, duplicates, journals, layout, reconcile, summaries
 from ledgerlens.plans import audit, prepare, scaleout
 from ledgerlens.session import scratch_folder
 from ledgerlens.sources.contracts import GL_SCHEMA, TB_SCHEMA
@@ -161,6 +161,26 @@ def duplicate_journals(spark: SparkSession, folder: str) -> DataFrame:
     return controls.duplicate_journals(_gl(spark, folder))
 
 
+def running_account_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's balance after each posting date."""
+    return accounts.running_account_balance(*_both(spark, folder))
+
+
+def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines above a thousand times the median of their account."""
+    return accounts.amount_outliers(_gl(spark, folder))
+
+
+def unusual_account_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Debited and credited accounts that only one journal combines."""
+    return accounts.unusual_account_pairs(_gl(spark, folder))
+
+
+def ledger_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that the preparation of the ledger and its extract changed."""
+    return changes.ledger_changes(union_gl_extracts(spark, folder), prepare_ledger(spark, folder))
+
+
 # -- sources -----------------------------------------------------------------
 
 def read_gl_table(spark: SparkSession, folder: str) -> DataFrame:
