@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import accounts, changes, controls, duplicates, journals, layout, reconcile, summaries
-from ledgerlens.plans import audit, prepare, scaleout
+from ledgerlens.plans import audit, incremental, prepare, scaleout
 from ledgerlens.session import scratch_folder
 from ledgerlens.sources.contracts import GL_SCHEMA, TB_SCHEMA
 from ledgerlens.sources.readers import (
@@ -233,6 +233,14 @@ def audit_run_concurrent(spark: SparkSession, folder: str) -> DataFrame:
                            scratch_folder(spark, "audit-concurrent"), audit.CONCURRENT)
 
 
+def incremental_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The unbalanced lines after the seed ledger's files were withdrawn from an audit and the extract's arrived."""
+    state, tb = scratch_folder(spark, "incremental"), table_path(folder, "tb_balances")
+    ledgers = lambda *names: [table_path(folder, name) for name in names]
+    incremental.update_audit(spark, ledgers("gl_lines", "gl_seed"), tb, state)
+    return spark.read.parquet(incremental.update_audit(spark, ledgers("gl_lines", "gl_extract"), tb, state)[audit.UNBALANCED])
+
+
 def prepare_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger and the extract as one ledger fit for audit."""
     return prepare.prepare_ledger(spark, table_path(folder, "gl_lines"), table_path(folder, "gl_extract"),

@@ -32,6 +32,8 @@ def _schema_reader():
     """A self-contained ``mapInArrow`` body: (dataset, path) in, distinct schemas out."""
 
     def read(batches):
+        from urllib.parse import quote
+
         import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
@@ -51,7 +53,9 @@ def _schema_reader():
         seen = {}
         for batch in batches:
             for dataset, path in zip(*(column.to_pylist() for column in batch.columns)):
-                fs, inner = pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1).replace("s3n://", "s3://", 1))
+                # Spark leaves letters outside ASCII as they are; Arrow wants them as percent codes.
+                uri = quote(path.replace("s3a://", "s3://", 1).replace("s3n://", "s3://", 1), safe="%/:=+,;@!$&'()*~")
+                fs, inner = pafs.FileSystem.from_uri(uri)
                 with fs.open_input_file(inner) as file:
                     fields = list(pq.ParquetFile(file).schema_arrow)
                 key = dataset, tuple((field.name, type_name(field.type)) for field in fields)
@@ -67,9 +71,9 @@ def _schema_reader():
     return read
 
 
-def distinct_file_schemas(spark: SparkSession, *paths: str) -> list[list[FileSchema]]:
-    """For each dataset, the distinct schemas among its files, by their first files' names."""
-    files = [(number, file) for number, path in enumerate(paths) for file in sorted(spark.read.parquet(path).inputFiles())]
+def distinct_file_schemas(spark: SparkSession, *datasets: list[str]) -> list[list[FileSchema]]:
+    """For each dataset (a list of paths), the distinct schemas among its files, by their first files' names."""
+    files = [(number, file) for number, paths in enumerate(datasets) for file in sorted(spark.read.parquet(*paths).inputFiles())]
     tasks = max(1, min(len(files) // _FILES_PER_TASK, spark.sparkContext.defaultParallelism * 4))
     rows = (spark.createDataFrame(files, "dataset int, path string").coalesce(tasks)
             .mapInArrow(_schema_reader(), "dataset int, names array<string>, types array<string>, example string, files long").collect())
@@ -80,4 +84,4 @@ def distinct_file_schemas(spark: SparkSession, *paths: str) -> list[list[FileSch
         other = found.get(key, FileSchema(columns, row.example, 0))
         found[key] = FileSchema(columns, min(other.example, row.example), other.files + row.files)
     return [sorted((schema for (dataset, _), schema in found.items() if dataset == number), key=lambda s: s.example)
-            for number in range(len(paths))]
+            for number in range(len(datasets))]

@@ -25,18 +25,22 @@ from ledgerlens.sources.footers import distinct_file_schemas
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet dataset and the contract it has to match."""
+    """A Parquet dataset (a path, or a list of its files) and the contract it has to match."""
 
-    path: str
+    path: str | list[str]
     contract: StructType
     name: str
     strict: bool = True
 
+    @property
+    def paths(self) -> list[str]:
+        return [self.path] if isinstance(self.path, str) else self.path
+
 
 def table_problems(spark: SparkSession, tables: list[Table]) -> list[list[SchemaProblem]]:
     """For each table, the distinct contract problems over all its files. One job looks at all tables."""
     problems = []
-    for table, schemas in zip(tables, distinct_file_schemas(spark, *[t.path for t in tables])):
+    for table, schemas in zip(tables, distinct_file_schemas(spark, *[t.paths for t in tables])):
         seen: dict[tuple, SchemaProblem] = {}
         for schema in schemas:
             for p in column_problems(schema.columns, table.contract, table.name, table.strict):
@@ -53,8 +57,8 @@ def read_tables(spark: SparkSession, *tables: Table) -> list[DataFrame]:
     """
     for table, problems in zip(tables, table_problems(spark, list(tables))):
         if problems:
-            raise SchemaMismatch(problems, source=table.path)
-    return [spark.read.schema(table.contract).parquet(table.path) for table in tables]
+            raise SchemaMismatch(problems, source=", ".join(table.paths[:5]))
+    return [spark.read.schema(table.contract).parquet(*table.paths) for table in tables]
 
 
 def read_gl(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:

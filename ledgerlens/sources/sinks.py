@@ -31,6 +31,11 @@ def _resolved(spark: SparkSession, path: str) -> list[str]:
     return places
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def refuse_overlap(spark: SparkSession, output: str, inputs: list[str]) -> None:
     """Fail when the output folder is an input, contains one or lies inside
     one, so an overwrite can never destroy the data it reads and reports
