@@ -24,17 +24,18 @@ _PRINT = "_ledgerlens_fingerprint"
 
 
 def duplicate_lines(gl: DataFrame,
-                    broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """One row per distinct ledger row stored more than once: the eight GL
-    columns and ``Copies``, the number of times it is stored."""
+                    broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
+                    columns: list[str] = GL_NAMES) -> DataFrame:
+    """One row per distinct row stored more than once: its ``columns`` (those
+    of a ledger line) and ``Copies``, the number of times it is stored."""
     # Each column's null flag goes into the fingerprint too, so (x, null)
     # and (null, x) rarely share one; the exact grouping decides anyway.
     parts = []
-    for name in GL_NAMES:
+    for name in columns:
         parts += [F.col(name), F.col(name).isNull()]
-    printed = gl.select(*GL_NAMES, F.xxhash64(*parts).alias(_PRINT))
+    printed = gl.select(*columns, F.xxhash64(*parts).alias(_PRINT))
     repeated = (printed.groupBy(_PRINT).count().where(F.col("count") > 1).select(_PRINT))
     repeated = measured_join_side(repeated, [], broadcast_limit_bytes)
     candidates = printed.join(repeated, _PRINT, "left_semi")
-    return (candidates.groupBy(*GL_NAMES).agg(F.count(F.lit(1)).alias("Copies"))
+    return (candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("Copies"))
             .where(F.col("Copies") > 1))

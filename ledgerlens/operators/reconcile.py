@@ -24,9 +24,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.amounts import ExactAmount, amount_parts, sum_of_parts
+from ledgerlens.functions.amounts import EXACT_TYPE, ExactAmount, amount_parts, decimal_lit, is_finite, sum_of_parts
+from ledgerlens.operators.duplicates import duplicate_lines
 from ledgerlens.operators.ordering import sorted_report
-from ledgerlens.sources.contracts import GL_ACCOUNT_KEY, TB_ACCOUNT_KEY
+from ledgerlens.sources.contracts import GL_ACCOUNT_KEY, GL_NAMES, TB_ACCOUNT_KEY, TB_NAMES
 
 REPORT_KEY = ["Business_Unit_Code", "Fiscal_Year", "Account_Number"]
 REPORT_COLUMNS = REPORT_KEY + ["Opening_Balance", "Activity", "Ending_Balance", "Difference"]
@@ -143,3 +144,46 @@ def completeness_rows(gl: DataFrame, tb: DataFrame) -> DataFrame:
            .select(*[F.col(k).alias(f"_{k}") for k in REPORT_KEY], "Difference"))
     same = [tb[t].eqNullSafe(off[f"_{k}"]) for t, k in zip(TB_ACCOUNT_KEY, REPORT_KEY)]
     return tb.join(off, same).select(*[tb[c] for c in tb.columns], "Difference")
+
+
+def _extra_copies(rows: DataFrame, columns: list[str], key: list[str], amounts: dict[str, int], prefix: str) -> DataFrame:
+    """For each account, the exact sum of ``amounts`` (column: sign) over all but one copy of equal rows."""
+    copies = duplicate_lines(rows, columns=columns)
+    times = (F.col("Copies") - 1).cast("decimal(20,0)")
+    finite, other = [], []
+    for name, sign in amounts.items():
+        value = F.col(name)
+        finite.append(F.coalesce((F.when(is_finite(value), value).cast(EXACT_TYPE) * times).cast(EXACT_TYPE) * sign, decimal_lit(0)))
+        other.append(F.when(~is_finite(value), value * sign))
+    either = other[0] if len(other) == 1 else F.coalesce(other[0] + other[1], *other)
+    return (copies.select(*key, sum(finite[1:], finite[0]).cast(EXACT_TYPE).alias("finite"), either.alias("other")).groupBy(*key)
+            .agg(F.sum("finite").cast(EXACT_TYPE).alias(f"{prefix}_finite"), F.sum("other").alias(f"{prefix}_other")))
+
+
+def explain_differences(gl: DataFrame, tb: DataFrame) -> DataFrame:
+    """Each account's difference, split into what repeated rows explain and what remains.
+
+    Accounts go by unit, year and account number without the spaces around it;
+    rows that lack one of these are ignored. ``Repeated_Lines`` and
+    ``Repeated_Balances`` are what all but one copy of equal rows add to the
+    difference. Accounts with a figure other than 0 are returned; NaN is one.
+    """
+    def trimmed(rows: DataFrame, key: list[str]) -> DataFrame:
+        known = rows.where(" AND ".join(f"{k} IS NOT NULL" for k in key))
+        return known.withColumns({name: F.trim(k) if name == REPORT_KEY[2] else F.col(k) for name, k in zip(REPORT_KEY, key)})
+
+    gl, tb = trimmed(gl, GL_ACCOUNT_KEY), trimmed(tb, TB_ACCOUNT_KEY)
+    activity = (gl.select(*REPORT_KEY, *amount_parts("GL_Local_Amount", "activity")).groupBy(*REPORT_KEY).agg(*sum_of_parts("activity")))
+    balances = (tb.select(*REPORT_KEY, *amount_parts("TB_Amount_Opening_Balance", "opening"), *amount_parts("TB_Amount_Ending_Balance", "ending"))
+                .groupBy(*REPORT_KEY).agg(*sum_of_parts("opening"), *sum_of_parts("ending"), F.lit(True).alias("listed")))
+    lines = _extra_copies(gl, GL_NAMES + REPORT_KEY, REPORT_KEY, {"GL_Local_Amount": 1}, "lines")
+    repeats = _extra_copies(tb, TB_NAMES + REPORT_KEY, REPORT_KEY, {"TB_Amount_Opening_Balance": 1, "TB_Amount_Ending_Balance": -1}, "balances")
+    opening, act, ending = (ExactAmount.from_columns(name) for name in ("opening", "activity", "ending"))
+    by_lines, by_balances = (ExactAmount(F.col(f"{name}_finite"), F.col(f"{name}_other")).fill_zero() for name in ("lines", "balances"))
+    difference = opening + act - ending
+    figures = {"Difference": difference, "Repeated_Lines": by_lines, "Repeated_Balances": by_balances,
+               "Unexplained": difference - by_lines - by_balances}
+    found = (activity.join(balances, REPORT_KEY, "full").join(lines, REPORT_KEY, "left").join(repeats, REPORT_KEY, "left")
+             .select(*REPORT_KEY, F.coalesce("listed", F.lit(False)).alias("In_Trial_Balance"),
+                     *[figure.as_double().alias(name) for name, figure in figures.items()]))
+    return found.where(" OR ".join(f"{name} <> 0" for name in figures))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import accounts, changes, controls, duplicates, journals, layout, reconcile, summaries
-from ledgerlens.plans import audit, incremental, prepare, scaleout
+from ledgerlens.plans import audit, clearing, entry_tests, incremental, prepare, scaleout
 from ledgerlens.session import scratch_folder
 from ledgerlens.sources.contracts import GL_SCHEMA, TB_SCHEMA
 from ledgerlens.sources.readers import (
@@ -181,6 +181,22 @@ def ledger_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.ledger_changes(union_gl_extracts(spark, folder), prepare_ledger(spark, folder))
 
 
+def explain_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Completeness differences, split into what repeated rows explain and what remains."""
+    return reconcile.explain_differences(*_both(spark, folder))
+
+
+def offsetting_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Debits and credits that cancel one to one; the other lines are written to a dataset of open lines."""
+    return clearing.clear_accounts(spark, table_path(folder, "gl_lines"), scratch_folder(spark, "cleared"))
+
+
+def journal_entry_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every journal with a finding in one of the journal-entry tests."""
+    return entry_tests.run_entry_tests(spark, table_path(folder, "gl_lines"), table_path(folder, "fiscal_calendar"),
+                                       scratch_folder(spark, "entry-tests"))
+
+
 # -- sources -----------------------------------------------------------------
 
 def read_gl_table(spark: SparkSession, folder: str) -> DataFrame:
