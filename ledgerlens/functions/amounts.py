@@ -27,7 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -74,6 +74,16 @@ class ExactAmount:
         parts = [F.col(f"{prefix}__{p}") for p in SUM_PARTS]
         return ExactAmount(_join_parts(*parts[:4]), parts[4])
 
+    @staticmethod
+    def settle(rows: DataFrame, *prefixes: str) -> tuple[DataFrame, list["ExactAmount"]]:
+        """Amounts stored by :func:`exact_sum`, each put together once per row.
+
+        Use it where an amount takes part in several results: read through
+        :meth:`from_columns`, it is put together for each of them.
+        """
+        totals = rows.withColumns({f"{p}__total": ExactAmount.from_columns(p).finite for p in prefixes})
+        return totals, [ExactAmount(F.col(f"{p}__total"), F.col(f"{p}__nonfinite")) for p in prefixes]
+
     def as_double(self) -> Column:
         """The amount as a double: exact part first, then any NaN or infinity."""
         exact = self.finite.cast("double")

@@ -108,9 +108,7 @@ def completeness_from_sums(activity: DataFrame, balances: DataFrame, scope: str
         key_cols = [F.coalesce(F.col(t), F.col(g)).alias(r)
                     for g, t, r in zip(GL_ACCOUNT_KEY, TB_ACCOUNT_KEY, REPORT_KEY)]
 
-    opening = ExactAmount.from_columns("opening")
-    act = ExactAmount.from_columns("activity")
-    ending = ExactAmount.from_columns("ending")
+    joined, (opening, act, ending) = ExactAmount.settle(joined, "opening", "activity", "ending")
 
     if missing == "zero":
         opening, act, ending = opening.fill_zero(), act.fill_zero(), ending.fill_zero()
