@@ -30,9 +30,10 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1_000
-#: Pieces whose ids a Python worker remembers; the least recently seen go first.
-_REMEMBERED = 500_000
-_SLICE_BYTES = 4 << 20
+#: Bytes of memory, about, that a Python worker uses to remember the ids of pieces before it starts afresh, and the
+#: most characters that such a piece may have.
+_REMEMBERED_BYTES, _SHORT = 64 << 20, 24
+_SLICE_BYTES = 2 << 20
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Where byte-level vocabularies always start a new token: between a Latin letter and the mark or line end after it,
 #: and before a space that a printable Latin character follows.
@@ -57,7 +58,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.piece_ids = lru_cache(_REMEMBERED)(self._piece_ids)
+        self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def _piece_ids(self, piece: str) -> bytes:
         """The ids of a piece as 32-bit integers."""
@@ -66,6 +68,20 @@ class WordEncoder:
             return array("i", [token.id for token in self.model.tokenize(characters)]).tobytes()
         return array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
+    def _ids_of(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece; those of short ones are remembered."""
+        if self.known_bytes > _REMEMBERED_BYTES:
+            self.known, self.known_bytes = {}, 0
+        found = list(map(self.known.get, pieces))
+        for i, ids in enumerate(found):
+            if ids is None:
+                piece = pieces[i]
+                ids = found[i] = self._piece_ids(piece)
+                if len(piece) <= _SHORT:
+                    self.known[piece] = ids
+                    self.known_bytes += 180 + 2 * len(piece) + len(ids)
+        return found
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text."""
         if pc.any(pc.match_substring(texts, "\0")).as_py():
@@ -73,7 +89,7 @@ class WordEncoder:
             return np.array([i for ids in found for i in ids], np.int32), np.array([len(f) for f in found], np.int64)
         parts = pc.split_pattern(pc.replace_substring_regex(texts, _CUT, "\\1\0\\2\\3"), "\0")
         coded = parts.flatten().dictionary_encode()
-        found = [self.piece_ids(piece) for piece in coded.dictionary.to_pylist()]
+        found = self._ids_of(coded.dictionary.to_pylist())
         known = np.frombuffer(b"".join(found), np.int32)
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         places = coded.indices.to_numpy()

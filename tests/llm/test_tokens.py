@@ -4,9 +4,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from ledgerlens.llm import tokens
 from ledgerlens.llm.tokens import VOCABULARY, token_checksums, tokenize_corpus, write_tokens
 
 # Made-up texts with odd spacing, control characters and several scripts.
@@ -56,3 +58,15 @@ def test_files_are_in_order_and_encoded_as_promised(spark, docs, out_dir):
 
 def test_empty_table(spark):
     assert tokenize_corpus(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_memory_for_known_pieces_is_bounded(monkeypatch):
+    """Made-up Cyrillic texts are single long pieces, which are not remembered; short ones only up to the bound."""
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 20_000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    encoder, plain = tokens.WordEncoder(path), Tokenizer.from_file(path)
+    for k in range(60):
+        texts = [f"слово{k}{i} ещё слово " * 20 + f"word{k} and others{i}" for i in range(20)]
+        ids, sizes = encoder.encode(pa.array(texts))
+        assert ids.tolist() == [i for t in texts for i in plain.encode(t, add_special_tokens=False).ids] and len(sizes) == 20
+        assert encoder.known_bytes < 60_000 and all(len(piece) < 25 for piece in encoder.known)
