@@ -8,6 +8,10 @@ item's passages is high are candidates; their words are compared with the
 item's by longest common subsequence, and a paraphrase must hold the item's
 answer too.
 
+The decomposition is fitted on a bounded random sample of the corpus's
+passages and on all items; the search covers every passage. The items' own
+passages always lie in the space, so the sample does not decide what is found.
+
 A passage is only projected if enough of its weight lies on words of the
 benchmark: the share bounds the cosine, so nothing is lost by leaving out the
 others.
@@ -21,6 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +37,10 @@ PASSAGE = 32
 #: Items' passages that share a latent space, its dimensions, and spaces that one pass over the corpus searches. With
 #: more dimensions than passages, cosines in the space are those of the whole vectors.
 BLOCK_PASSAGES, RANK, BLOCKS_PER_PASS = 128, 160, 16
-#: Numbers in one matrix of passages.
-_MATRIX = 1 << 24
+#: About so many passages of the corpus, at most, are used to fit the spaces; each passage has the same chance.
+FITTED_PASSAGES = 1 << 18
+#: Tasks that share the fitting, and numbers in one matrix of passages.
+_FITTING_TASKS, _MATRIX = 16, 1 << 22
 #: Last words of an item that count as its answer.
 ANSWER_WORDS = 5
 _COUNT_BITS, _SLOT_BITS = 16, 20
@@ -92,6 +99,30 @@ def passage_bounds(first: np.ndarray, width: int = PASSAGE) -> tuple[np.ndarray,
     return text, np.maximum(end - width, first[text]), end
 
 
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of stretches, one stretch after the other."""
+    return np.repeat(starts, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def sampled_passages(docs: DataFrame, share: float) -> DataFrame:
+    """A random ``share`` of all passages, stored, with the leading bits of each word's hash as ``words``."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            for _, data, offsets in text_slices(batch["text"]):
+                starts, first = find_words(data, offsets)
+                _, begin, end = passage_bounds(first)
+                kept = np.flatnonzero(random.random(len(begin)) < share)
+                if len(kept):
+                    sizes = (end - begin)[kept]
+                    words = _slots(hash_words(data, starts), _SLOT_BITS)[_places(begin[kept], sizes)]
+                    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                    yield pa.record_batch([pa.ListArray.from_arrays(ends, words.astype(np.int32))], ["words"])
+
+    return docs.select("text").mapInArrow(choose, "words array<int>").repartition(_FITTING_TASKS).checkpoint()
+
+
 def _vectors(words: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray, space: Space,
              least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In parts: passages with at least ``least`` of their length on the items' words, and their unit vectors on these words."""
@@ -105,7 +136,7 @@ def _vectors(words: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: n
         kept = enough[at:at + step]
         vectors = np.zeros((len(kept), len(space.directions)), np.float32)
         sizes = (ends - starts)[kept]
-        place = np.repeat(starts[kept], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        place = _places(starts[kept], sizes)
         row, col = np.repeat(np.arange(len(kept)), sizes), column[place]
         inside = col >= 0
         np.add.at(vectors, (row[inside], col[inside]), (weights[place] / length[kept][row])[inside])
@@ -124,12 +155,12 @@ def _start_space(width: int, block: list[tuple[int, np.ndarray, int, int]], rand
                  np.linalg.qr(start)[0].astype(np.float32))
 
 
-def _fit_spaces(docs: DataFrame, blocks: list[tuple[int, list]], idf: np.ndarray, weight: float) -> list[Space]:
-    """Leading right singular vectors of each block's passages and the corpus, by subspace iteration from a random start.
+def _fit_spaces(sample: DataFrame, blocks: list[tuple[int, list]], idf: np.ndarray, weight: float) -> list[Space]:
+    """Leading right singular vectors of each block's passages and the sample, by subspace iteration from a random start.
 
-    ``weight`` is that of the items: with at least the number of passages in the corpus, none is pushed out of the space.
+    ``weight`` is that of the items: with at least the number of passages in the sample, none is pushed out of the space.
     """
-    spark, random = docs.sparkSession, np.random.default_rng(0)
+    spark, random = sample.sparkSession, np.random.default_rng(0)
     spaces = [_start_space(width, block, random) for width, block in blocks]
 
     def own(space: Space) -> np.ndarray:
@@ -139,21 +170,20 @@ def _fit_spaces(docs: DataFrame, blocks: list[tuple[int, list]], idf: np.ndarray
         return np.concatenate([v for _, v in _vectors(words, idf[_slots(words, _COUNT_BITS)], starts, ends, space, 0.0)])
 
     def products() -> list[np.ndarray]:
-        """A'AQ of each space, with A the passages of all texts and the items."""
+        """A'AQ of each space, with A the passages of the sample and the items."""
         shared = spark.sparkContext.broadcast((spaces, idf))
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spaces, idf = shared.value
             total = [np.zeros_like(s.directions) for s in spaces]
             for batch in batches:
-                for _, data, offsets in text_slices(batch["text"]):
-                    starts, first = find_words(data, offsets)
-                    words = hash_words(data, starts)
-                    weights = idf[_slots(words, _COUNT_BITS)]
-                    for s, z in zip(spaces, total):
-                        _, begin, end = passage_bounds(first, s.width)
-                        for _, a in _vectors(words, weights, begin, end, s, 0.3):
-                            z += a.T @ (a @ s.directions)
+                words = batch["words"].flatten().to_numpy().astype(np.uint64) << np.uint64(64 - _SLOT_BITS)
+                first = np.concatenate([[0], np.cumsum(batch["words"].value_lengths().to_numpy())])
+                weights = idf[_slots(words, _COUNT_BITS)]
+                for s, z in zip(spaces, total):
+                    _, begin, end = passage_bounds(first, s.width)
+                    for _, a in _vectors(words, weights, begin, end, s, 0.3):
+                        z += a.T @ (a @ s.directions)
             yield pa.record_batch([pa.array(range(len(total)), pa.int32()), pa.array([z.tobytes() for z in total])], ["space", "z"])
 
         def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +194,8 @@ def _fit_spaces(docs: DataFrame, blocks: list[tuple[int, list]], idf: np.ndarray
             yield pa.record_batch([pa.array(total, pa.int32()), pa.array([z.tobytes() for z in total.values()], pa.binary())], ["space", "z"])
 
         out = [weight * (a.T @ (a @ s.directions)).astype(float) for s in spaces for a in [own(s)]]
-        # Few partial sums, whatever the number of files; each space is added up in one place.
-        sums = docs.select("text").coalesce(2 * spark.sparkContext.defaultParallelism).mapInArrow(multiply, "space int, z binary")
+        # One partial sum for each part of the sample; each space is added up in one place.
+        sums = sample.mapInArrow(multiply, "space int, z binary")
         for row in sums.repartition(len(spaces), "space").mapInArrow(add, "space int, z binary").toLocalIterator():
             out[row.space] += np.frombuffer(row.z, np.float32).reshape(out[row.space].shape)
         return out
@@ -193,7 +223,7 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.45, similar: float = 0.8,
-                    paraphrase: float = 0.6) -> DataFrame:
+                    paraphrase: float = 0.6, fitted_passages: int = FITTED_PASSAGES) -> DataFrame:
     """Documents that hold a benchmark item, as (doc_id, item_id, cosine, overlap, answer, word).
 
     ``overlap`` is the share of the item's words that occur in the document in
@@ -202,7 +232,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float =
     words found there and ``word`` the number of the passage's first word. A
     pair is returned once, if its overlap is ``similar`` or more, or
     ``paraphrase`` or more with most of the answer. Items are compared in
-    blocks, each with every document. Null texts and texts without words hold
+    blocks, each with every document; only the latent spaces are fitted on a
+    sample of about ``fitted_passages`` passages. Null texts and texts without words hold
     nothing. Documents without an id are left out; items without one are
     reported as -1. Other columns are ignored.
     """
@@ -212,8 +243,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float =
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counts = word_counts(docs)
     idf = np.log(1 + max(counts.sum(), 1) / PASSAGE / (counts + 1)).astype(np.float32)
+    sample = sampled_passages(docs, fitted_passages * PASSAGE / 2 / max(counts.sum(), 1))
+    weight = max(1, sample.agg(F.sum(F.size("words"))).first()[0] or 0)
     found, open_, blocks = [], {}, []
-    search = lambda blocks: _search(docs, blocks, idf, max(counts.sum(), 1), schema, least_cosine, similar, paraphrase)
+    search = lambda blocks: _search(docs, _fit_spaces(sample, blocks, idf, weight), idf, schema, least_cosine, similar, paraphrase)
     asked = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text IS NOT NULL").orderBy("item_id", "text")
     for row in asked.toLocalIterator():
         data = np.frombuffer(row.text.encode(), np.uint8)
@@ -238,9 +271,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float =
     return result.groupBy("doc_id", "item_id").agg(best.alias("x")).select("doc_id", "item_id", "x.*")
 
 
-def _search(docs: DataFrame, blocks: list, idf: np.ndarray, weight: float, schema: str, least_cosine: float, similar: float,
+def _search(docs: DataFrame, spaces: list[Space], idf: np.ndarray, schema: str, least_cosine: float, similar: float,
             paraphrase: float) -> DataFrame:
-    spaces = _fit_spaces(docs, blocks, idf, weight)
     shared = docs.sparkSession.sparkContext.broadcast((spaces, idf))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

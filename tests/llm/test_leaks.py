@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 
 from ledgerlens.llm.leaks import benchmark_leaks, common_subsequence
 
@@ -53,8 +54,9 @@ def test_short_and_long_copies(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()} == {(i, i) for i in items}
 
 
-def test_cosines_are_those_of_whole_vectors(spark):
-    """Made-up texts of frequent and rare words: the latent space keeps every item, however large the corpus."""
+@pytest.mark.parametrize("fitted", [300, 1 << 18])
+def test_cosines_are_those_of_whole_vectors(spark, fitted):
+    """Made-up texts of frequent and rare words: the latent space keeps every item, however small the sample it is fitted on."""
     rng = np.random.default_rng(2)
     text = lambda n: (3000 * rng.random(n) ** 3).astype(int).tolist()
     items = [text(32) for _ in range(256)]
@@ -63,7 +65,7 @@ def test_cosines_are_those_of_whole_vectors(spark):
     idf = np.log(1 + counts.sum() / 32 / (counts + 1))
     plain = lambda words: np.bincount(words, idf[words], 3000)
     frame = lambda rows, key: spark.createDataFrame([(i, " ".join(f"w{w}" for w in t)) for i, t in enumerate(rows)], f"{key} long, text string")
-    got = benchmark_leaks(frame(texts, "doc_id"), frame(items, "item_id")).collect()
+    got = benchmark_leaks(frame(texts, "doc_id"), frame(items, "item_id"), fitted_passages=fitted).collect()
     assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(256)}
     for r in got:
         words = texts[r.doc_id][r.word:r.word + 32]
