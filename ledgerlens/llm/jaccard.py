@@ -85,6 +85,21 @@ def _close_bits(x: Column, y: Column, total: Column, percent: int) -> Column:
     return differ * (100 + percent) <= total * (100 - percent)
 
 
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """Whether a set of group ``x`` can link with one of group ``y``, both groups having a certain shingle.
+
+    A group has the ``least`` and ``most`` shingles of its sets, the fewest that a set has for its ``own``, the most
+    that follow the common one (itself included) as ``rest``, the number of ``sets``, and ``bits`` if it is one set.
+    At the first shingle that two sets share, all others that they share follow in both.
+    """
+    x, y = F.col(x), F.col(y)
+    shared = F.least(x["most"] - x["own"], y["most"] - y["own"])
+    return ((x["most"] * 100 >= y["least"] * percent) & (y["most"] * 100 >= x["least"] * percent)
+            & ((x["own"] + y["own"]) * percent <= shared * (100 - percent))
+            & (F.least(x["rest"], y["rest"]) * (100 + percent) >= (x["least"] + y["least"]) * percent)
+            & ((x["sets"] > 1) | (y["sets"] > 1) | _close_bits(x["bits"], y["bits"], x["most"] + y["most"], percent)))
+
+
 def _least_overlap(size: Column, percent: int) -> Column:
     """Shingles that a set of this size shares with any partner, at least."""
     return F.ceil(size * percent / F.lit(100))
@@ -166,26 +181,19 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     against = F.col("own") + F.when(F.col("component") != F.col("least.component"), F.col("least.own")).otherwise(0)
     placed = (placed.join(fewest, "shingle").where(against * percent <= (F.col("size") - F.col("own")) * (100 - percent))
               .drop("least").join(sets.select("id", "bits"), "id").checkpoint())
-    meeting = placed.groupBy("shingle", "component").agg(F.min("size").alias("least"), F.max("size").alias("most"), F.min("own").alias("own"),
-                                                          F.count(F.lit(1)).alias("sets"), F.first("bits").alias("bits"))
-    across = (meeting.alias("l").join(meeting.alias("r"), "shingle").where("l.component < r.component")
-              .where(F.col("l.most") * 100 >= F.col("r.least") * percent)
-              .where(F.col("r.most") * 100 >= F.col("l.least") * percent)
-              .where((F.col("l.own") + F.col("r.own")) * percent <= F.least("l.most", "r.most") * (100 - percent))
-              .where((F.col("l.sets") > 1) | (F.col("r.sets") > 1)
-                     | _close_bits(F.col("l.bits"), F.col("r.bits"), F.col("l.most") + F.col("r.most"), percent))
-              .select("shingle", F.col("l.component").alias("one"), F.col("r.component").alias("two")))
-    one = placed.select("shingle", F.col("component").alias("one"), F.struct("id", "size", "own", "place", "bits").alias("x"))
-    two = placed.select("shingle", F.col("component").alias("two"), F.struct("id", "size", "own", "place", "bits").alias("y"))
-    overlap = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    pairs = (across.join(one, ["shingle", "one"]).join(two, ["shingle", "two"])
-             .where(F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
-             .where((F.col("x.own") + F.col("y.own")) * percent
-                    <= F.least(F.col("x.size") - F.col("x.own"), F.col("y.size") - F.col("y.own")) * (100 - percent))
-             .where(_close_bits(F.col("x.bits"), F.col("y.bits"), F.col("x.size") + F.col("y.size"), percent))
-             .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-             .agg(F.max(overlap).alias("overlap"), F.first(F.col("x.size") + F.col("y.size")).alias("total"))
-             .where(F.col("overlap") * (100 + percent) >= F.col("total") * percent).select("a", "b"))
+    placed = placed.select("shingle", "component", "id", F.struct(
+        F.col("size").alias("least"), F.col("size").alias("most"), "own", (F.col("size") - F.col("place")).alias("rest"),
+        F.lit(1).cast("long").alias("sets"), "bits").alias("x"))
+    meeting = placed.groupBy("shingle", "component").agg(F.struct(
+        F.min("x.least").alias("least"), F.max("x.most").alias("most"), F.min("x.own").alias("own"), F.max("x.rest").alias("rest"),
+        F.count(F.lit(1)).alias("sets"), F.first("x.bits").alias("bits")).alias("x"))
+    side = lambda df, component, *names: df.toDF("shingle", component, *names)
+    # A set is first held against all of another component together, then against its sets one by one.
+    across = (side(meeting, "one", "l").join(side(meeting, "two", "r"), "shingle").where("one < two")
+              .where(_may_link("l", "r", percent)).select("shingle", "one", "two", "r"))
+    pairs = (across.join(side(placed, "one", "a", "x"), ["shingle", "one"]).where(_may_link("x", "r", percent)).drop("r")
+             .join(side(placed, "two", "b", "y"), ["shingle", "two"]).where(_may_link("x", "y", percent))
+             .select("a", "b").distinct())
     more = _verified(pairs, sets, percent)
     final = connected_components(links.union(more))
     grouped = (member.join(final, "id", "left").select("doc_id", F.coalesce("component", "id").alias("component_id")))
