@@ -35,7 +35,7 @@ from ledgerlens.session import checkpoint_root
 _CLASSES = 16
 #: Bits that tell whether a set has an odd number of shingles in each of as many classes. Sets differ in at least as
 #: many shingles as their bits differ.
-_BITS = 256
+_BITS = 512
 
 
 def _lists(sets: list[np.ndarray]) -> pa.Array:
