@@ -72,5 +72,59 @@ def test_adjacent_passages_are_told_apart(spark):
         assert len(got[100 + k]) < len(before[100 + k]) - 100 and len(got[200 + k]) < 0.5 * len(before[200 + k])
 
 
+def test_short_passages_are_found_to_their_ends(spark):
+    """Passages of exactly 50 words are reported whole, those of 49 are not."""
+    rng = random.Random(3)
+    rows, spots = [], {}
+    for k in range(500):
+        passage, short = words(rng, 50), words(rng, 49)
+        for doc in (k, 1000 + k):
+            before = (words(rng, rng.randint(0, 60)) + " ").lstrip()
+            spots[doc] = (len(before), len(before) + len(passage))
+            rows += [(doc, f"{before}{passage} {words(rng, 20)}"), (5000 + doc, f"{words(rng, 30)} {short} {words(rng, 20)}")]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r.doc_id for r in got} & set(spots)) >= 0.98 * len(spots)
+    assert sum(r.doc_id >= 5000 for r in got) <= 4  # neighbouring words may agree by chance
+    exact = sum((r.start, r.end) == spots.get(r.doc_id) for r in got)
+    assert exact >= 0.98 * len(got)
+
+
+@pytest.mark.parametrize("partial, missed", [(False, 0.0), (True, 0.15)])
+def test_matches_brute_force(spark, partial, missed):
+    """Words inside any window that also occurs elsewhere, found by listing all windows.
+
+    Passages that always occur whole are found exactly; of those that overlap in part, most words are.
+    """
+    rng = random.Random(11)
+    least, pool = 50, [words(rng, 150).split() for _ in range(15)]
+    texts = {}
+    for doc in range(80):
+        parts = []
+        for _ in range(rng.randint(1, 4)):
+            begin, end = rng.choice([(0, 60), (60, 100), (100, 150)])
+            if partial:
+                begin = rng.randint(0, 60)
+                end = begin + rng.randint(5, 90)
+            parts += rng.choice(pool)[begin:end] + words(rng, rng.randint(3, 60)).split()
+        texts[doc] = parts
+    texts[80] = words(rng, 70).split() * 2000  # a very long text that repeats itself
+    windows = {}
+    for doc, found in texts.items():
+        for i in range(len(found) - least + 1):
+            windows.setdefault(tuple(found[i:i + least]), []).append((doc, i))
+    wanted = {(doc, i + k) for spots in windows.values() if len(spots) > 1 for doc, i in spots for k in range(least)}
+
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in texts.items()] + [(None, "x"), (90, None)], "doc_id long, text string")
+    got = set()
+    for r in repeated_passages(docs, least).collect():
+        text = " ".join(texts[r.doc_id])
+        begin = len(text[:r.start].split())
+        got |= {(r.doc_id, begin + k) for k in range(len(text[r.start:r.end].split()))}
+    assert {x for x in wanted - got if x[0] == 80} == set()
+    wanted, got = ({x for x in spots if x[0] < 80} for spots in (wanted, got))
+    assert len(wanted - got) <= missed * len(wanted)
+    assert len(got - wanted) <= 0.2 * missed * len(wanted) + 5  # words beside a passage may agree by chance
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
