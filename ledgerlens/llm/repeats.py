@@ -79,15 +79,16 @@ def chunk_texts(docs: DataFrame) -> DataFrame:
 def _chunk_runs(docs: DataFrame, least_words: int) -> DataFrame:
     """Runs of neighbouring repeated chunks, each either all new or all seen before.
 
-    ``head`` and ``tail`` are the places (doc_id, at) in another copy where the first chunk begins and the last ends.
+    ``head`` and ``tail`` are the places (doc_id, at) where the first chunk begins and the last ends in another copy.
     """
     chunks = chunk_texts(docs)
     spot = F.struct("doc_id", "start")
     repeated = (chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.min(spot).alias("origin"), F.max(spot).alias("latest"))
                 .where("copies > 1"))
-    original = (F.col("origin.doc_id") == F.col("doc_id")) & (F.col("origin.start") == F.col("start"))
-    found = (chunks.join(repeated, "digest").withColumn("original", original)
-             .withColumn("other", F.when(F.col("original"), F.col("latest")).otherwise(F.col("origin"))))
+    original = F.col("origin") == spot
+    found = chunks.join(repeated, "digest").select(
+        "doc_id", "start", "end", "words", "copies", F.col("origin.doc_id").alias("first_doc_id"), original.alias("original"),
+        F.when(original, F.col("latest")).otherwise(F.col("origin")).alias("other"))
     in_text = Window.partitionBy("doc_id").orderBy("start")
     begins = lambda flag: F.coalesce((F.lag("end").over(in_text) != F.col("start")) | (F.lag(flag).over(in_text) != F.col(flag)),
                                      F.lit(True)).cast("int")
@@ -96,7 +97,7 @@ def _chunk_runs(docs: DataFrame, least_words: int) -> DataFrame:
                  .groupBy("doc_id", "stretch")
                  .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
                       F.first("original").alias("original"),
-                      F.max(F.struct("words", "start", "copies", F.col("origin.doc_id").alias("first_doc_id"))).alias("longest"),
+                      F.max(F.struct("words", "start", "copies", "first_doc_id")).alias("longest"),
                       F.min_by(place(F.col("other.start")), "start").alias("head"),
                       F.max_by(place(F.col("other.start") + F.col("end") - F.col("start")), "start").alias("tail")))
     # Neighbouring stretches differ in being original, so an old one that touches another touches a new one.
@@ -139,6 +140,30 @@ def _surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
             .select("doc_id", "text", "places").mapInArrow(cut, "doc_id long, at int, after boolean, near string"))
 
 
+def _shared_beyond(docs: DataFrame, ends: DataFrame) -> DataFrame:
+    """(doc_id, at, after, more): the ``letters`` and ``words`` that a passage goes on for, before or after a place.
+
+    ``ends`` has places, each with the same one in another copy. What is found for a place counts for both.
+    """
+    texts = _surroundings(docs, ends.select("doc_id", "at", "after").union(ends.select("other.doc_id", "other.at", "after")))
+    near, far = texts, texts.select(F.col("doc_id").alias("other_id"), F.col("at").alias("other_at"), "after", F.col("near").alias("far"))
+    same = (ends.join(near, ["doc_id", "at", "after"])
+            .select("*", F.col("other.doc_id").alias("other_id"), F.col("other.at").alias("other_at"))
+            .join(far, ["other_id", "other_at", "after"])
+            .withColumn("n", _common_length(F.col("near"), F.col("far")))
+            .withColumn("same", F.substr("near", F.lit(1), F.col("n"))))
+    # A word that goes on in one of the copies is not part of the passage, nor is white space at its ends.
+    goes_on = lambda text: F.substr(text, F.col("n") + 1, F.lit(1)).rlike(r"\S")
+    whole = F.when(goes_on("near") | goes_on("far") | (F.col("n") == EDGE), F.regexp_replace("same", r"\S+$", "")).otherwise(F.col("same"))
+    # The text after a place has one character too many in front.
+    letters = F.greatest(F.length("same") - F.col("after").cast("int"), F.lit(0))
+    words = F.regexp_count("same", F.when(F.col("after"), F.lit(r"\s\S")).otherwise(F.lit(r"\S+")))
+    return (same.withColumn("same", F.regexp_replace(whole, r"\s+$", ""))
+            .select("after", F.struct(letters.alias("letters"), words.alias("words")).alias("more"),
+                    F.explode(F.array(F.struct("doc_id", "at"), "other")).alias("place"))
+            .groupBy("place.doc_id", "place.at", "after").agg(F.max("more").alias("more")))
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Every occurrence of a repeated passage.
 
@@ -149,33 +174,24 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     new passages meet, each is a passage of its own, and they may share the
     words in between; old stretches that show less than a quarter of
     ``least_words`` in whole chunks count as new beside new ones. Passages end with whole words, unless a chunk ends
-    inside the last one. Each end is compared with one other copy, so where
+    inside the last one. Each end is compared with few other copies, so where
     copies of different extent overlap, some words at the ends can be missing,
     or a passage that is then too short. Ids must be unique; rows without an id are left out.
     Null and empty texts have no passages. A text that repeats itself counts
     too.
     """
     runs = _chunk_runs(docs, least_words).checkpoint()
-    ends = runs.select("doc_id", "start", F.explode(F.array(
+    ends = (runs.select("doc_id", F.explode(F.array(
         F.struct(F.lit(False).alias("after"), F.col("start").alias("at"), F.col("head").alias("other")),
-        F.struct(F.lit(True).alias("after"), F.col("end").alias("at"), F.col("tail").alias("other")))).alias("x")).select(
-        "doc_id", "start", "x.*")
-    texts = _surroundings(docs, ends.select("doc_id", "at", "after").union(ends.select("other.doc_id", "other.at", "after")))
-    texts = texts.checkpoint()
-    others = texts.select(F.struct("doc_id", "at").alias("other"), "after", F.col("near").alias("far"))
-    same = (ends.join(texts, ["doc_id", "at", "after"]).join(others, ["other", "after"])
-            .withColumn("n", _common_length(F.col("near"), F.col("far")))
-            .withColumn("same", F.substr("near", F.lit(1), F.col("n"))))
-    # A word that goes on in one of the copies is not part of the passage, nor is white space at its ends.
-    goes_on = lambda text: F.substr(text, F.col("n") + 1, F.lit(1)).rlike(r"\S")
-    whole = F.when(goes_on("near") | goes_on("far") | (F.col("n") == EDGE), F.regexp_replace("same", r"\S+$", "")).otherwise(F.col("same"))
-    added = (same.withColumn("same", F.regexp_replace(whole, r"\s+$", "")).groupBy("doc_id", "start").agg(
-        F.sum(F.when(~F.col("after"), F.length("same"))).alias("before"),
-        F.sum(F.when(F.col("after"), F.greatest(F.length("same") - 1, F.lit(0)))).alias("behind"),
-        F.sum(F.regexp_count("same", F.when(F.col("after"), F.lit(r"\s\S")).otherwise(F.lit(r"\S+")))).alias("more")))
-    return (runs.join(added, ["doc_id", "start"])
-            .select("doc_id", (F.col("start") - F.col("before")).cast("int").alias("start"), (F.col("end") + F.col("behind")).cast("int").alias("end"),
-                    (F.col("words") + F.col("more")).alias("words"), "copies", "first_doc_id", "first")
+        F.struct(F.lit(True).alias("after"), F.col("end").alias("at"), F.col("tail").alias("other")))).alias("x"))
+        .select("doc_id", "x.at", "x.after", "x.other"))
+    added = _shared_beyond(docs, ends)
+    before = added.where("NOT after").select("doc_id", F.col("at").alias("start"), F.col("more").alias("before"))
+    behind = added.where("after").select("doc_id", F.col("at").alias("end"), F.col("more").alias("behind"))
+    more = lambda name: F.coalesce(F.col(name), F.lit(0))
+    return (runs.join(before, ["doc_id", "start"], "left").join(behind, ["doc_id", "end"], "left")
+            .select("doc_id", (F.col("start") - more("before.letters")).alias("start"), (F.col("end") + more("behind.letters")).alias("end"),
+                    (F.col("words") + more("before.words") + more("behind.words")).alias("words"), "copies", "first_doc_id", "first")
             .where(F.col("words") >= least_words))
 
 
