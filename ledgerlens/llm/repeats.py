@@ -136,7 +136,7 @@ def _surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
                                       ["doc_id", "at", "after", "near"])
 
     wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("at", "after")).alias("places"))
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
+    return (docs.where(F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
             .select("doc_id", "text", "places").mapInArrow(cut, "doc_id long, at int, after boolean, near string"))
 
 

@@ -127,5 +127,15 @@ def test_matches_brute_force(spark, partial, missed):
     assert len(got - wanted) <= 0.2 * missed * len(wanted) + 5  # words beside a passage may agree by chance
 
 
+def test_rows_that_share_an_id(spark):
+    """Such rows are not told apart, but they do no harm to others."""
+    rng = random.Random(2)
+    passage = words(rng, 80)
+    rows = [(1, passage), (2, f"{words(rng, 30)} {passage}"), (3, None), (3, passage), (3, passage), (3, ""), (None, passage)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got} >= {1, 2}
+    assert [(r.start, r.end) for r in got if r.doc_id == 1] == [(0, len(passage))]
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
