@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.session import checkpoint_root
+
 
 def _resolved(spark: SparkSession, path: str) -> list[str]:
     """Absolute locations that a path or glob names, through the session's own file systems.
@@ -49,14 +51,23 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: list[str]) -> None:
                     raise ValueError(f"output folder {output!r} lies inside the input {path!r}")
 
 
+def sorted_partition(df: DataFrame, *keys: str) -> DataFrame:
+    """All rows in one partition, sorted by ``keys``, without one task that sorts them all.
+
+    Many tasks sort a range of rows each into the shared checkpoint folder; the
+    task of the one partition reads the ranges in their order.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.orderBy(*keys).checkpoint().coalesce(1)
+
+
 def write_report(df: DataFrame, path: str, single_file_keys: list[str] | None = None) -> None:
     """Write a report as Parquet, replacing an earlier copy at ``path`` only.
 
     With ``single_file_keys`` the report becomes one file, sorted by these
-    columns after all rows have met in one task: merging sorted partitions
-    would not keep their order.
+    columns.
     """
-    out = df.repartition(1).sortWithinPartitions(*single_file_keys) if single_file_keys else df
+    out = sorted_partition(df, *single_file_keys) if single_file_keys else df
     out.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
 
 
