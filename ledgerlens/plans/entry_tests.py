@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.amounts import exact_total
 from ledgerlens.operators import accounts, controls, summaries
 from ledgerlens.operators.journals import AMOUNT, JOURNAL, unbalanced_journal_totals
-from ledgerlens.operators.sizing import measured_join_side
+from ledgerlens.operators.sizing import measured_join_side, split_by_keys
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.contracts import GL_NAMES
 from ledgerlens.sources.readers import read_gl
@@ -43,8 +43,9 @@ def run_entry_tests(spark: SparkSession, gl_path: str, calendar_path: str, outpu
     checkpoint_root(spark)
     gl = read_gl(spark, gl_path)
     findings = journal_findings(gl, spark.read.parquet(calendar_path)).checkpoint()
-    lines = gl.join(measured_join_side(findings.select(JOURNAL), [JOURNAL]), JOURNAL, "left_semi")
-    debits = (lines.where((F.col(AMOUNT) > 0) & ~F.isnan(AMOUNT)).groupBy(JOURNAL).agg(exact_total(AMOUNT).alias("Debit_Total")))
+    likely, _ = split_by_keys(gl, findings, [JOURNAL])
+    lines = likely.join(measured_join_side(findings.select(JOURNAL), [JOURNAL]), JOURNAL, "left_semi")
+    debits = gl.where((F.col(AMOUNT) > 0) & ~F.isnan(AMOUNT)).groupBy(JOURNAL).agg(exact_total(AMOUNT).alias("Debit_Total"))
     listed = findings.join(debits, JOURNAL, "left").withColumn("Debit_Total", F.coalesce("Debit_Total", F.lit(0.0)))
     write_report(listed, f"{output}/journals.parquet")
     write_report(lines.select(*GL_NAMES), f"{output}/lines.parquet")

@@ -40,3 +40,8 @@ def as_set(df: DataFrame) -> list[tuple]:
     made comparable."""
     return sorted((tuple(_norm(v) for v in r) for r in df.collect()),
                   key=lambda t: tuple((x is not None, str(x)) for x in t))
+
+
+def plan_below_shuffle(df: DataFrame) -> str:
+    """The part of a query's plan that runs before its first shuffle."""
+    return df._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
