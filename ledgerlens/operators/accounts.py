@@ -11,7 +11,7 @@ from ledgerlens.functions.amounts import EXACT_TYPE, SUM_PARTS, ExactAmount, amo
 from ledgerlens.operators.controls import posting_date
 from ledgerlens.operators.reconcile import REPORT_KEY, balance_sums
 from ledgerlens.operators.running import running_sums
-from ledgerlens.operators.sizing import measured_join_side
+from ledgerlens.operators.sizing import dealt_out, measured_join_side
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.contracts import GL_ACCOUNT_KEY, TB_ACCOUNT_KEY
 
@@ -71,21 +71,31 @@ def amount_outliers(gl: DataFrame, factor: int = 1000) -> DataFrame:
 def unusual_account_pairs(gl: DataFrame) -> DataFrame:
     """Pairs of a debited and a credited account that only one journal combines.
 
-    Lines are first summed per journal and account, so a journal gives no more
-    pairs than the chart of accounts has, whatever its number of lines. Lines
-    without a journal, an account or an amount other than 0 and NaN don't count.
+    Lines are first reduced to the accounts that each journal debits and
+    credits, so a journal gives no more pairs than the chart of accounts has,
+    whatever its number of lines. Pairs are counted with a hash of their
+    journal; amounts are summed for the journals found only. Lines without a
+    journal, an account or an amount other than 0 and NaN don't count.
     """
     checkpoint_root(gl.sparkSession)
     amount, journal = F.col("GL_Local_Amount"), "GL_Journal_ID"
-    sums = (gl.where(F.col(journal).isNotNull() & F.col("GL_Account_Number").isNotNull() & (amount != 0) & ~F.isnan(amount))
-            .select(journal, F.col("GL_Account_Number").alias("account"), (amount > 0).alias("debit"), *amount_parts(amount, "total"))
+    lines = (gl.where(F.col(journal).isNotNull() & F.col("GL_Account_Number").isNotNull() & (amount != 0) & ~F.isnan(amount))
+             .select(journal, F.col("GL_Account_Number").alias("account"), (amount > 0).alias("debit"), amount))
+    booked = dealt_out(lines.select(journal, "account", "debit"), journal).distinct().checkpoint()
+    debits, credits = (booked.where(F.col("debit") == debit).select(journal, F.col("account").alias(f"{name}_Account"))
+                       for debit, name in ((True, "Debit"), (False, "Credit")))
+    single = (debits.join(credits, journal).select("Debit_Account", "Credit_Account", F.xxhash64(journal).alias("hash"))
+              .groupBy("Debit_Account", "Credit_Account").agg(F.count(F.lit(1)).alias("journals"), F.min("hash").alias("hash"))
+              .where("journals = 1").drop("journals"))
+    # Another journal with the same hash doesn't have both accounts, or the pair would have been counted twice.
+    likely = (debits.withColumn("hash", F.xxhash64(journal))
+              .join(measured_join_side(single, ["Debit_Account", "Credit_Account"]), ["hash", "Debit_Account"]).drop("hash"))
+    pairs = credits.join(measured_join_side(likely, [journal, "Debit_Account", "Credit_Account"]), [journal, "Credit_Account"]).checkpoint()
+    found = measured_join_side(pairs.select(journal).distinct(), [journal])
+    sums = (lines.join(found, journal, "left_semi").select(journal, "account", "debit", *amount_parts("GL_Local_Amount", "total"))
             .groupBy(journal, "account", "debit").agg(*sum_of_parts("total"))
             .select(journal, "account", "debit", ExactAmount.from_columns("total").as_double().alias("total")).checkpoint())
     side = lambda debit, name: sums.where(F.col("debit") == debit).select(
         journal, F.col("account").alias(f"{name}_Account"), F.col("total").alias(f"{name}_Total"))
-    debits, credits = side(True, "Debit"), side(False, "Credit")
-    single = (debits.select(journal, "Debit_Account").join(credits.select(journal, "Credit_Account"), journal)
-              .groupBy("Debit_Account", "Credit_Account").agg(F.count(F.lit(1)).alias("journals"), F.min(journal).alias(journal))
-              .where("journals = 1").drop("journals"))
-    return (single.join(debits, [journal, "Debit_Account"]).join(credits, [journal, "Credit_Account"])
+    return (pairs.join(side(True, "Debit"), [journal, "Debit_Account"]).join(side(False, "Credit"), [journal, "Credit_Account"])
             .select("Debit_Account", "Credit_Account", journal, "Debit_Total", "Credit_Total"))

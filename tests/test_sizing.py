@@ -31,3 +31,11 @@ def test_few_lines_are_joined_to_find_those_of_listed_journals(spark, monkeypatc
     entry_tests.run_entry_tests(spark, f"{small_folder}/gl_lines.parquet", f"{small_folder}/fiscal_calendar.parquet", out_dir)
     lines = spark.read.parquet(f"{out_dir}/lines.parquet").count()
     assert lines <= seen[0][0].count() <= lines + 100 < spark.read.parquet(f"{small_folder}/gl_lines.parquet").count()
+
+
+def test_account_pairs_are_counted_without_sorting_them(spark, monkeypatch):
+    sides = _record(monkeypatch, accounts, "measured_join_side")
+    gl = gl_frame(spark, [("a-1-1", "1", "10", 5.0), ("a-1-1", "2", "20", -2.0), ("a-1-1", "2", "20", -3.0), ("a-1-1", "3", "30", -1.0),
+                          ("a-2-1", "1", "10", 1.0), ("a-2-1", "2", "30", -1.0)])
+    assert as_set(accounts.unusual_account_pairs(gl)) == [("10", "20", "a-1-1", 5.0, -5.0)]
+    assert "SortAggregate" not in sides[0]._jdf.queryExecution().executedPlan().toString()
