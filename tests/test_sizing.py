@@ -39,3 +39,14 @@ def test_account_pairs_are_counted_without_sorting_them(spark, monkeypatch):
                           ("a-2-1", "1", "10", 1.0), ("a-2-1", "2", "30", -1.0)])
     assert as_set(accounts.unusual_account_pairs(gl)) == [("10", "20", "a-1-1", 5.0, -5.0)]
     assert "SortAggregate" not in sides[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_that_nothing_can_cancel_are_not_stored_between(spark, monkeypatch, out_dir):
+    rows = [("a-1-1", str(i), "10", float(i + 1)) for i in range(500)] + [("a-1-1", "x", "10", -7.0)]
+    gl_frame(spark, rows).write.parquet(f"{out_dir}/gl")
+    parts = []
+    split = clearing.split_by_keys
+    monkeypatch.setattr(clearing, "split_by_keys", lambda *a: parts.append(split(*a)) or parts[-1])
+    assert sorted(r.GL_Line_Number for r in clearing.clear_accounts(spark, f"{out_dir}/gl", f"{out_dir}/out").collect()) == ["6", "x"]
+    assert spark.read.parquet(f"{out_dir}/out/open.parquet").count() == 499
+    assert 2 <= parts[0][0].count() < 10
