@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.sizing import measured_join_side
+from ledgerlens.operators.sizing import dealt_out, measured_join_side
 from ledgerlens.sources.contracts import GL_NAMES
 
 
@@ -21,6 +21,7 @@ def ledger_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     held = (before.select(*GL_NAMES, F.lit(1).alias("_before"), *prints)
             .unionAll(after.select(*GL_NAMES, F.lit(0).alias("_before"), *prints)))
     counts = [F.sum("_before").alias("Copies_Before"), F.sum(1 - F.col("_before")).alias("Copies_After")]
-    uneven = held.groupBy("_x", "_y").agg(*counts).where("Copies_Before <> Copies_After").select("_x", "_y")
+    uneven = (dealt_out(held.select("_x", "_y", "_before"), "_x", "_y").groupBy("_x", "_y").agg(*counts)
+              .where("Copies_Before <> Copies_After").select("_x", "_y"))
     return (held.join(measured_join_side(uneven, []), ["_x", "_y"], "left_semi")
             .groupBy(*GL_NAMES).agg(*counts).where("Copies_Before <> Copies_After"))

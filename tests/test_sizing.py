@@ -50,3 +50,10 @@ def test_lines_that_nothing_can_cancel_are_not_stored_between(spark, monkeypatch
     assert sorted(r.GL_Line_Number for r in clearing.clear_accounts(spark, f"{out_dir}/gl", f"{out_dir}/out").collect()) == ["6", "x"]
     assert spark.read.parquet(f"{out_dir}/out/open.parquet").count() == 499
     assert 2 <= parts[0][0].count() < 10
+
+
+def test_tasks_that_compare_ledgers_do_not_hold_what_they_read(spark, monkeypatch):
+    gl = gl_frame(spark, [("a-1-1", str(i), "10", 1.0) for i in range(9)])
+    sides = _record(monkeypatch, changes, "measured_join_side")
+    assert changes.ledger_changes(gl, gl.where("GL_Line_Number <> '3'")).count() == 1
+    assert "Aggregate" not in plan_below_shuffle(sides[0])
