@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import is_finite
 from ledgerlens.functions.keys import journal_id
+from ledgerlens.operators.sizing import dealt_out
 from ledgerlens.sources.contracts import GL_NAMES
 from ledgerlens.sources.readers import read_gl, read_gl_lenient, union_ledgers
 from ledgerlens.sources.sinks import refuse_overlap, write_report
@@ -21,10 +22,11 @@ def usable_line() -> Column:
 
 def prepared_lines(gl: DataFrame) -> DataFrame:
     """Usable lines with trimmed accounts and rebuilt journal ids, each kept once."""
-    return (gl.where(usable_line())
-            .withColumns({"GL_Account_Number": F.trim("GL_Account_Number"),
-                          "GL_Journal_ID": journal_id("GL_Business_Unit_Code", "GL_Doc_Number", "GL_Fiscal_Year")})
-            .select(*GL_NAMES).distinct())
+    lines = (gl.where(usable_line())
+             .withColumns({"GL_Account_Number": F.trim("GL_Account_Number"),
+                           "GL_Journal_ID": journal_id("GL_Business_Unit_Code", "GL_Doc_Number", "GL_Fiscal_Year")})
+             .select(*GL_NAMES))
+    return dealt_out(lines, *[c for c in GL_NAMES if c != "GL_Local_Amount"]).distinct()
 
 
 def prepare_ledger(spark: SparkSession, gl_path: str, extract_path: str, output: str) -> DataFrame:

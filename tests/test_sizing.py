@@ -57,3 +57,8 @@ def test_tasks_that_compare_ledgers_do_not_hold_what_they_read(spark, monkeypatc
     sides = _record(monkeypatch, changes, "measured_join_side")
     assert changes.ledger_changes(gl, gl.where("GL_Line_Number <> '3'")).count() == 1
     assert "Aggregate" not in plan_below_shuffle(sides[0])
+
+
+def test_tasks_that_prepare_lines_do_not_hold_what_they_read(spark):
+    gl = gl_frame(spark, [("a-1-1", str(i), "10", 1.0) for i in range(9)] * 2)
+    assert "Aggregate" not in plan_below_shuffle(prepared_lines(gl)) and prepared_lines(gl).count() == 9
