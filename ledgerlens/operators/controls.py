@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import EXACT_TYPE, ExactAmount, amount_parts, is_finite, sum_of_parts
-from ledgerlens.operators.sizing import measured_join_side
+from ledgerlens.operators.sizing import dealt_out, measured_join_side
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.contracts import GL_NAMES, TB_ACCOUNT_KEY
 
@@ -80,15 +80,22 @@ def duplicate_journals(gl: DataFrame) -> DataFrame:
 
     A line loaded twice counts once. Each journal is reduced to its number of
     lines and to sums of two 64-bit hashes of their contents, which do not
-    depend on order, so that no journal has to fit into one task.
+    depend on order, so that no journal has to fit into one task. Repeated lines
+    are only looked for in journals whose smallest and largest hashes are those
+    of another one: repeats don't change these, and twins share them.
     """
     checkpoint_root(gl.sparkSession)
     amount = F.col("GL_Local_Amount")
     content = [F.col("GL_Business_Unit_Code").isNull(), F.col("GL_Business_Unit_Code"), F.col("GL_Account_Number").isNull(),
                F.col("GL_Account_Number"), F.when(is_finite(amount), amount).cast(EXACT_TYPE),
                F.when(~is_finite(amount), amount)]
-    lines = _counted(gl).select(*GL_NAMES).distinct().select(
-        "GL_Journal_ID", F.xxhash64(*content).alias("x"), F.xxhash64(F.lit("second"), *reversed(content)).alias("y"))
+    hashes = [F.xxhash64(*content).alias("x"), F.xxhash64(F.lit("second"), *reversed(content)).alias("y")]
+    ends = [end(name).alias(f"{name}_{end.__name__}") for name in ("x", "y") for end in (F.min, F.max)]
+    outline = _counted(gl).select("GL_Journal_ID", *hashes).groupBy("GL_Journal_ID").agg(*ends).checkpoint()
+    shared = outline.groupBy("x_min", "x_max", "y_min", "y_max").agg(F.count(F.lit(1)).alias("journals")).where("journals > 1").drop("journals")
+    alike = outline.join(measured_join_side(shared, []), shared.columns, "left_semi").select("GL_Journal_ID")
+    candidates = _counted(gl).join(measured_join_side(alike, ["GL_Journal_ID"]), "GL_Journal_ID", "left_semi").select(*GL_NAMES)
+    lines = dealt_out(candidates, *[c for c in GL_NAMES if c != "GL_Local_Amount"]).distinct().select("GL_Journal_ID", *hashes)
     # Halves of the hashes are summed, so that the sums cannot overflow.
     halves = [F.sum(half(F.col(name))).alias(f"{name}{i}") for name in ("x", "y")
               for i, half in enumerate((lambda c: F.shiftright(c, 32), lambda c: c.bitwiseAND(F.lit(0xFFFFFFFF))))]

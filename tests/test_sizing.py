@@ -62,3 +62,10 @@ def test_tasks_that_compare_ledgers_do_not_hold_what_they_read(spark, monkeypatc
 def test_tasks_that_prepare_lines_do_not_hold_what_they_read(spark):
     gl = gl_frame(spark, [("a-1-1", str(i), "10", 1.0) for i in range(9)] * 2)
     assert "Aggregate" not in plan_below_shuffle(prepared_lines(gl)) and prepared_lines(gl).count() == 9
+
+
+def test_only_likely_twins_are_compared_line_by_line(spark, monkeypatch):
+    grouped = _record(monkeypatch, controls, "dealt_out")
+    gl = gl_frame(spark, [(f"a-{i}-1", str(n), "10", float(i % 50 + n)) for i in range(51) for n in (1, 1, 2)])
+    assert as_set(controls.duplicate_journals(gl)) == [("a-0-1", "a-0-1", 2, 2), ("a-50-1", "a-0-1", 2, 2)]
+    assert grouped[0].select("GL_Journal_ID").distinct().count() == 2
