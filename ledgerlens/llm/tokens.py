@@ -30,26 +30,49 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1_000
-#: Bytes of memory, about, that a Python worker uses to remember the ids of pieces before it starts afresh, and the
-#: most characters that such a piece may have.
-_REMEMBERED_BYTES, _SHORT = 64 << 20, 24
+#: Bytes of pieces and their ids that a Python worker remembers before it keeps only those seen last, and the most bytes
+#: that such a piece may have.
+_REMEMBERED_BYTES, _SHORT = 32 << 20, 24
 _SLICE_BYTES = 2 << 20
-_LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
-#: Where byte-level vocabularies always start a new token: between a Latin letter and the mark or line end after it,
-#: and before a space that a printable Latin character follows.
-_CUT = f"([{_LETTER}])([.,;:!?\\n])|( [!-~¡-ɏ])"
-_WORD = re.compile(f" ?[{_LETTER}]+")
+_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_BYTES = np.arange(256)
+_ASCII_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+#: First bytes of the characters from U+00C0 to U+023F, all letters but two; these end with the bytes 0x97 and 0xB7.
+_LATIN = (_BYTES >= 0xC3) & (_BYTES <= 0xC8)
+_NOT_TWO_SIGNS = (_BYTES != 0x97) & (_BYTES != 0xB7)
+_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F) | _LATIN
+_MARK = (_BYTES > 0x20) & (_BYTES < 0x7F) & ~_ASCII_LETTER & (_BYTES != ord("'")) & ~((_BYTES >= 0x30) & (_BYTES <= 0x39))
 #: Byte-level vocabularies write these bytes as themselves and all others, in order, as the characters from U+0100 on.
 _PLAIN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _AS_CHARACTER = {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in _PLAIN)}
+_SPACE = chr(_AS_CHARACTER[0x20])
+
+
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where byte-level vocabularies always start a new token, and where non-empty texts begin, in UTF-8 bytes.
+
+    They do so between a Latin letter and an ASCII character that is none, between a mark other than an apostrophe and
+    an ASCII letter, before a space or line end that a visible character follows, and after such a line end.
+    """
+    letter = _ASCII_LETTER[data]
+    ends = letter.copy()
+    ends[1:] |= _LATIN[data[:-1]] & _NOT_TWO_SIGNS[data[1:]]
+    visible = _VISIBLE[data]
+    visible[offsets[:-1][np.diff(offsets) > 0]] = False  # it follows nothing
+    line = data == 10
+    start = np.zeros(len(data), bool)
+    start[1:] = (ends[:-1] & (data[1:] < 128) & ~letter[1:]) | (_MARK[data[:-1]] & letter[1:]) | (line[:-1] & visible[1:])
+    start[:-1] |= (line | (data == 32))[:-1] & visible[1:]
+    start[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(start)
 
 
 class WordEncoder:
     """Encodes whole texts with a byte-level tokenizer, each frequent piece once.
 
-    The tokenizer never joins characters across a cut (see ``_CUT``), so the
-    ids of a text are those of its pieces in a row. A piece that is one word
-    goes straight to the tokenizer's model.
+    The tokenizer never joins characters across the start of a piece (see
+    ``piece_starts``), so the ids of a text are those of its pieces in a row.
+    A piece that is one word goes straight to the tokenizer's model.
     """
 
     def __init__(self, path: str) -> None:
@@ -58,46 +81,62 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
-        self.known_bytes = 0
+        self._pieces = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    @property
+    def known(self) -> list[str]:
+        """The pieces that are remembered."""
+        return self._pieces.to_pylist()
+
+    @property
+    def known_bytes(self) -> int:
+        """Bytes that the remembered pieces and their ids take."""
+        return self._pieces.nbytes + self._ids.nbytes
 
     def _piece_ids(self, piece: str) -> bytes:
         """The ids of a piece as 32-bit integers."""
+        word = piece.removeprefix(" ")
+        if word.isascii() and word.isalpha():
+            return array("i", [token.id for token in self.model.tokenize(word if word == piece else _SPACE + word)]).tobytes()
         if _WORD.fullmatch(piece):
             characters = piece.encode().decode("latin-1").translate(_AS_CHARACTER)
             return array("i", [token.id for token in self.model.tokenize(characters)]).tobytes()
         return array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
-    def _ids_of(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece; those of short ones are remembered."""
+    def _ids_of(self, pieces: pa.LargeStringArray) -> tuple[pa.ListArray, np.ndarray]:
+        """Lists of ids, and the place of each piece's list among them. Pieces must differ; short ones are remembered."""
+        places = pc.index_in(pieces, value_set=self._pieces)
+        new = pieces.filter(places.is_null())
+        found = list(map(self._piece_ids, new.to_pylist()))
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        found = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(found), np.int32))
+        ids = pa.concat_arrays([self._ids, found])
+        places = places.fill_null(-1).to_numpy().copy()
+        places[places < 0] = np.arange(len(self._pieces), len(ids))
         if self.known_bytes > _REMEMBERED_BYTES:
-            self.known, self.known_bytes = {}, 0
-        found = list(map(self.known.get, pieces))
-        for i, ids in enumerate(found):
-            if ids is None:
-                piece = pieces[i]
-                ids = found[i] = self._piece_ids(piece)
-                if len(piece) <= _SHORT:
-                    self.known[piece] = ids
-                    self.known_bytes += 180 + 2 * len(piece) + len(ids)
-        return found
+            self._pieces, self._ids, new, found = self._pieces[:0], self._ids[:0], pieces, ids.take(pa.array(places))
+        short = pc.less_equal(pc.binary_length(new), _SHORT)
+        self._pieces = pa.concat_arrays([self._pieces, new.filter(short)])
+        self._ids = pa.concat_arrays([self._ids, found.filter(short)])
+        return ids, places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text."""
-        if pc.any(pc.match_substring(texts, "\0")).as_py():
-            found = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
-            return np.array([i for ids in found for i in ids], np.int32), np.array([len(f) for f in found], np.int64)
-        parts = pc.split_pattern(pc.replace_substring_regex(texts, _CUT, "\\1\0\\2\\3"), "\0")
-        coded = parts.flatten().dictionary_encode()
-        found = self._ids_of(coded.dictionary.to_pylist())
-        known = np.frombuffer(b"".join(found), np.int32)
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        places = coded.indices.to_numpy()
-        sizes, ends = lengths[places], np.cumsum(lengths[places])
-        starts = (np.cumsum(lengths) - lengths)[places]
-        ids = known[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        pieces = np.cumsum(pc.list_value_length(parts).to_numpy())
-        return ids, np.diff(np.concatenate([[0], ends])[np.concatenate([[0], pieces])])
+        texts = texts.cast(pa.large_string())
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        if offsets[0] == offsets[-1]:
+            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+        data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
+        offsets = offsets - offsets[0]
+        starts = piece_starts(data, offsets)
+        pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data))
+        coded = pieces.dictionary_encode()
+        known, places = self._ids_of(coded.dictionary)
+        listed = known.take(pa.array(places[coded.indices.to_numpy()]))
+        before = listed.offsets.to_numpy()[np.searchsorted(starts, offsets)]
+        return listed.flatten().to_numpy(), np.diff(before).astype(np.int64)
 
 
 @lru_cache(maxsize=1)

@@ -1,6 +1,7 @@
 """Token files against the tokenizer applied to whole texts."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -70,3 +71,25 @@ def test_memory_for_known_pieces_is_bounded(monkeypatch):
         ids, sizes = encoder.encode(pa.array(texts))
         assert ids.tolist() == [i for t in texts for i in plain.encode(t, add_special_tokens=False).ids] and len(sizes) == 20
         assert encoder.known_bytes < 60_000 and all(len(piece) < 25 for piece in encoder.known)
+
+
+def test_pieces_never_change_the_ids():
+    """Random texts, made up of characters that token borders depend on."""
+    rng, path = random.Random(4), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    encoder, plain = tokens.WordEncoder(path), Tokenizer.from_file(path)
+    parts = [*"aZst 09'\"(.,!_-\n\r\t\0\x1c\x7f", "  ", "\n\n", "'s", "'ll", "the", "é", "×", "÷", "ė", "ķ", "ß", "ɏ", "ʰ", "«", "\u00a0", "\u0085",
+             "e\u0301", "\u0301", "\u2003", "\u2014", "я", "漢", "😀"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(30_000)]
+    ids, sizes = encoder.encode(pa.array(texts)[5:])
+    found = [plain.encode(t, add_special_tokens=False).ids for t in texts[5:]]
+    assert sizes.tolist() == [len(f) for f in found]
+    assert ids.tolist() == [i for f in found for i in f]
+
+
+def test_a_word_is_encoded_once_whatever_surrounds_it(monkeypatch):
+    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    encoded, ids_of = [], encoder._piece_ids
+    monkeypatch.setattr(encoder, "_piece_ids", lambda piece: encoded.append(piece) or ids_of(piece))
+    for marks in ("***", "###", ")", "\n", "?!", "%"):
+        encoder.encode(pa.array([f"some word{marks} and word{marks}"]))
+    assert sum("word" in piece for piece in encoded) == 1
