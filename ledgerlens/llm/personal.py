@@ -76,6 +76,20 @@ def _unknown(found: DataFrame) -> DataFrame:
                    & (F.coalesce("following", F.col("end")) >= F.col("end"))).drop("reach", "following", "kind"))
 
 
+def _uses(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """(context, uses): how often each of these pairs of words occurs.
+
+    All pairs are counted by their hashes first, so that the join has one row for each pair and not for each use.
+    """
+    words = F.split(F.lower("text"), r"\s+")
+    pairs = F.zip_with(F.slice("words", F.lit(1), F.size("words") - 1), F.slice("words", F.lit(2), F.size("words") - 1),
+                       lambda a, b: F.xxhash64(F.concat(a, F.lit(" "), b)))
+    counted = (docs.select(words.alias("words")).where("size(words) > 1").select(F.explode(pairs).alias("pair"))
+               .groupBy("pair").agg(F.count(F.lit(1)).alias("uses")))
+    asked = measured_join_side(contexts.select("context", F.xxhash64("context").alias("pair")), ["context"])
+    return counted.join(asked, "pair").select("context", "uses")
+
+
 def _discover(docs: DataFrame, found: DataFrame, support: int, confidence: float, rounds: int) -> DataFrame:
     """(doc_id, kind, start, end) of words that confident patterns introduce.
 
@@ -84,12 +98,7 @@ def _discover(docs: DataFrame, found: DataFrame, support: int, confidence: float
     seeds = found.where("kind <> 'word' AND context <> ''")
     patterns = (seeds.groupBy("kind", "context").agg(F.count_distinct("value").alias("values"), F.count(F.lit(1)).alias("seeds"))
                 .where(F.col("values") >= support).select("kind", "context", "seeds"))
-    contexts = measured_join_side(patterns.select("context").distinct(), ["context"])
-    words = F.split(F.lower("text"), r"\s+")
-    pairs = F.zip_with(F.slice("words", F.lit(1), F.size("words") - 1), F.slice("words", F.lit(2), F.size("words") - 1),
-                       lambda a, b: F.concat(a, F.lit(" "), b))
-    uses = (docs.select(words.alias("words")).where("size(words) > 1").select(F.explode(pairs).alias("context"))
-            .join(contexts, "context", "left_semi").groupBy("context").agg(F.count(F.lit(1)).alias("uses")))
+    uses = _uses(docs, patterns.select("context").distinct())
     scored = patterns.join(uses, "context").withColumn("score", F.col("seeds") / F.col("uses")).checkpoint()
     unknown = _unknown(found).checkpoint()
     edges = (unknown.groupBy("context", "value").agg(F.count(F.lit(1)).alias("times"))

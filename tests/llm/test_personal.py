@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+from ledgerlens.llm import personal
 from ledgerlens.llm.personal import personal_data
 
 FORMS = {
@@ -74,3 +75,12 @@ def test_unrelated_documents_leave_discoveries(spark):
 
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_uses_are_counted_before_they_are_joined(spark):
+    """The join gets one row for each pair of words, however often it occurs."""
+    docs = spark.createDataFrame([(1, "Call me at once, call me " * 50), (2, "call  ME"), (3, None), (4, "me")], "doc_id long, text string")
+    uses = personal._uses(docs, spark.createDataFrame([("call me",), ("never used",)], "context string"))
+    assert list(map(tuple, uses.collect())) == [("call me", 101)]
+    plan = uses._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate") < plan.index("Generate")
