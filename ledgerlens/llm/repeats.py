@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import BYTE_VALUES, find_words, mix, powers_for, text_slices
+from ledgerlens.operators.sizing import stored
 
 #: Bytes that the rolling hash looks back on.
 WINDOW = 32
@@ -180,7 +181,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     Null and empty texts have no passages. A text that repeats itself counts
     too.
     """
-    runs = _chunk_runs(docs, least_words).checkpoint()
+    runs = stored(_chunk_runs(docs, least_words))
     ends = (runs.select("doc_id", F.explode(F.array(
         F.struct(F.lit(False).alias("after"), F.col("start").alias("at"), F.col("head").alias("other")),
         F.struct(F.lit(True).alias("after"), F.col("end").alias("at"), F.col("tail").alias("other")))).alias("x"))

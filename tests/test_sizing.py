@@ -1,7 +1,10 @@
 """Large ledgers: what is held by one task, and what crosses the network."""
 
+import time
+from pathlib import Path
+
 from ledgerlens.operators import accounts, changes, controls
-from ledgerlens.operators.sizing import split_by_keys
+from ledgerlens.operators.sizing import split_by_keys, stored
 from ledgerlens.plans import clearing, entry_tests
 from ledgerlens.plans.prepare import prepared_lines
 from tests.helpers import as_set, gl_frame, plan_below_shuffle
@@ -69,3 +72,17 @@ def test_only_likely_twins_are_compared_line_by_line(spark, monkeypatch):
     gl = gl_frame(spark, [(f"a-{i}-1", str(n), "10", float(i % 50 + n)) for i in range(51) for n in (1, 1, 2)])
     assert as_set(controls.duplicate_journals(gl)) == [("a-0-1", "a-0-1", 2, 2), ("a-50-1", "a-0-1", 2, 2)]
     assert grouped[0].select("GL_Journal_ID").distinct().count() == 2
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    files = lambda: {f for d in folders for f in Path(str(d)).rglob("shuffle_*.data")}
+    before = files()
+    rows = stored(spark.range(1000).selectExpr("id % 7 AS k").repartition(5, "k").groupBy("k").count())
+    for _ in range(50):
+        if files() <= before:
+            break
+        time.sleep(0.2)
+    assert files() <= before
+    assert rows.count() == 7
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
