@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.words import shingle_sets
-from ledgerlens.operators.sizing import measured_join_side
+from ledgerlens.operators.sizing import measured_join_side, stored
 from ledgerlens.session import checkpoint_root
 
 #: Classes of shingles, by hash, whose counts bound the overlap of two sets.
@@ -122,7 +122,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _candidates(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Sizes of all sets, and the documents whose shingles are not mostly their own."""
-    part = _shingles(docs, words, 0.25).checkpoint()
+    part = stored(_shingles(docs, words, 0.25))
     own = (part.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
            .agg(F.count(F.lit(1)).alias("texts"), F.min("doc_id").alias("doc_id")).where("texts = 1")
            .groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")))
@@ -146,9 +146,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     checkpoint_root(docs.sparkSession)
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sizes, open_ = _candidates(docs, words, percent)
-    full = _whole_sets(open_, words).checkpoint()
+    full = stored(_whole_sets(open_, words))
     groups = full.groupBy("key").agg(F.min("doc_id").alias("id"))
-    member = full.select("doc_id", "key").join(groups, "key").select("doc_id", "id").checkpoint()
+    member = stored(full.select("doc_id", "key").join(groups, "key").select("doc_id", "id"))
     copies = measured_join_side(member.where("doc_id <> id").select("doc_id"), [])
     sets = (full.join(copies, "doc_id", "left_anti")
             .select(F.col("doc_id").alias("id"), "size", "classes", "bits", "shingles"))
@@ -159,10 +159,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
                .withColumn("own", F.col("size") - F.size("shared")))
     first = F.col("size") - _least_overlap(F.col("size"), percent) + 1 - F.col("own")
-    prefix = (ordered.where(first > 0).select("id", "size", "own", F.posexplode(
+    prefix = stored(ordered.where(first > 0).select("id", "size", "own", F.posexplode(
         F.slice("shared", F.lit(1), F.least(first, F.size("shared")).cast("int"))).alias("place", "x"))
-        .select("id", "size", "own", (F.col("own") + F.col("place")).alias("place"), F.col("x.shingle").alias("shingle"))
-        .checkpoint())
+        .select("id", "size", "own", (F.col("own") + F.col("place")).alias("place"), F.col("x.shingle").alias("shingle")))
 
     # The hub is the set with the fewest shingles of its own: of near copies, the one that most others are similar to.
     hubs = (prefix.groupBy("shingle").agg(F.min(F.struct("own", "size", "id")).alias("hub"),
@@ -170,17 +169,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     near = (prefix.join(hubs, "shingle").where("id <> hub.id")
             .where(F.least("size", "hub.size") * 100 >= F.greatest("size", "hub.size") * percent)
             .groupBy("id").agg(F.mode("hub.id").alias("a")).select("a", F.col("id").alias("b")))
-    links = _verified(near, sets, percent).checkpoint()
+    links = stored(_verified(near, sets, percent))
     part = connected_components(links)
 
     # Shingles that only one of two sets has count against both. A set whose own ones leave no room for those of the
     # set with the fewest, in whatever component, has no partner elsewhere.
-    placed = prefix.join(part, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
+    placed = stored(prefix.join(part, "id", "left").withColumn("component", F.coalesce("component", "id")))
     fewest = (placed.groupBy("shingle").agg(F.min(F.struct("own", "component")).alias("least"), F.min("component").alias("one"),
                                             F.max("component").alias("other")).where("one <> other").select("shingle", "least"))
     against = F.col("own") + F.when(F.col("component") != F.col("least.component"), F.col("least.own")).otherwise(0)
-    placed = (placed.join(fewest, "shingle").where(against * percent <= (F.col("size") - F.col("own")) * (100 - percent))
-              .drop("least").join(sets.select("id", "bits"), "id").checkpoint())
+    placed = stored(placed.join(fewest, "shingle").where(against * percent <= (F.col("size") - F.col("own")) * (100 - percent))
+              .drop("least").join(sets.select("id", "bits"), "id"))
     placed = placed.select("shingle", "component", "id", F.struct(
         F.col("size").alias("least"), F.col("size").alias("most"), "own", (F.col("size") - F.col("place")).alias("rest"),
         F.lit(1).cast("long").alias("sets"), "bits").alias("x"))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +59,10 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, features: Feat
             other = packed(twins(batch["text"])) if twins else pa.array([b""] * len(own), pa.binary())
             yield pa.record_batch([batch["doc_id"], batch["label"], own, other], ["doc_id", "label", "own", "other"])
 
-    table = rows.mapInArrow(extract, "doc_id long, label int, own binary, other binary").toArrow().sort_by("doc_id")
-    numbers = {k: [np.frombuffer(x.as_buffer(), np.uint32) for x in table[k]] for k in ("own", "other")}
-    return numbers["own"], table["label"].to_numpy(), numbers["other"]
+    table = rows.mapInArrow(extract, "doc_id long, label int, own binary, other binary").toArrow()
+    order = pc.sort_indices(table, sort_keys=[("doc_id", "ascending")])  # a sorted table would be a second copy
+    numbers = {k: [np.frombuffer(table[k][i].as_buffer(), np.uint32) for i in order.to_pylist()] for k in ("own", "other")}
+    return numbers["own"], table["label"].take(order).to_numpy(), numbers["other"]
 
 
 @dataclass(frozen=True)

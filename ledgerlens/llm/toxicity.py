@@ -26,6 +26,8 @@ TRAINING_ROWS = 10_000
 IDENTITY_TERMS = ("women", "men", "muslims", "christians", "jews", "hindus", "gay", "straight", "black", "white",
                   "asian", "latino", "immigrants", "refugees", "disabled", "elderly", "transgender", "atheists")
 _PREFIXES = (4, 5)
+#: Labelled documents whose features are widened at a time.
+_PART = 512
 #: Bytes that end a word's beginning: all but letters, digits and UTF-8 sequences.
 _PLAIN = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 _TRIM = np.arange(256, dtype=np.uint8)
@@ -100,13 +102,18 @@ def fit_toxicity(rows: list[np.ndarray], labels: np.ndarray, twins: list[np.ndar
         out[:, -1] = 1
         return out
 
+    def added(weight: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """The sum of rows by weight. A part at a time, as the product makes 64-bit copies of them."""
+        return sum((weight[at:at + _PART] @ x[at:at + _PART] for at in range(0, len(x), _PART)), np.zeros(x.shape[1]))
+
     x = matrix(rows)
     named = [i for i, twin in enumerate(twins) if len(twin)]
-    change = x[named] - matrix([twins[i] for i in named])
+    change = matrix([twins[i] for i in named])
+    np.subtract(x[named], change, out=change)
     inner, speed, second = np.zeros(x.shape[1], np.float32), 0.0, 0.0
     for step in range(1, steps + 1):
         error = 1 / (1 + np.exp(-np.clip(x @ inner, -30, 30))) - toxic
-        gradient = error @ x / len(rows) + 2 * ridge * inner
+        gradient = added(error, x) / len(rows) + 2 * ridge * inner
         if named:
             gradient += 2 * steady * ((change @ inner) @ change) / len(named)
         speed = 0.9 * speed + 0.1 * gradient

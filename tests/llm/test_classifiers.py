@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -49,3 +50,14 @@ def test_twins_keep_neutral_mentions_clean():
         model = fit_toxicity(rows, np.array(labels), other)
         gap[name] = abs(model.margin(neutral[0]) - model.margin(neutral[1]))
     assert gap["steady"] < 0.2 * gap["plain"]
+
+
+def test_fitting_makes_no_wide_copy_of_the_features():
+    rng = np.random.default_rng(0)
+    toxic = np.arange(4_000) % 2
+    rows = [np.flatnonzero(rng.random(600) < 0.1 + 0.2 * t) for t in toxic]
+    tracemalloc.start()
+    fit_toxicity(rows, toxic, [np.zeros(0, int)] * len(rows), steps=2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2 * 4 * 600 * len(rows) + (4 << 20)
